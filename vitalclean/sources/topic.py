@@ -8,7 +8,7 @@ DataFrame to that shape, so every operator works on both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Kafka source column -> topic table column.
@@ -87,3 +87,53 @@ def write_kafka(df: DataFrame, servers: str, topic: str, **options: str) -> None
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def ordered_messages(df: DataFrame, order: str = "time") -> DataFrame:
+    """Messages as keyless UTF-8 values in one partition sorted by ``order``.
+
+    A topic partition is an ordered log, so the rows go through one writer
+    task; the input is one row per message (per hour), not per reading.
+    """
+    return (
+        df.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"), order)
+        .repartition(1)
+        .sortWithinPartitions(order)
+    )
+
+
+class KafkaTopic:
+    """A Kafka topic to publish hourly messages to, in time order."""
+
+    def __init__(self, servers: str, topic: str, **options: str):
+        self.servers, self.topic, self.options = servers, topic, options
+
+    def publish(self, df: DataFrame, order: str = "time") -> None:
+        write_kafka(ordered_messages(df, order).select("key", "value"), self.servers, self.topic, **self.options)
+
+
+class TopicTable:
+    """A topic kept as a table on shared storage, with the Kafka column layout.
+
+    Offsets follow ``order``, so reading the table back by offset replays
+    the messages in time order.
+    """
+
+    def __init__(self, path: str, topic: str = "vitals-hourly", partition: int = 0):
+        self.path, self.topic, self.partition = path, topic, partition
+
+    def publish(self, df: DataFrame, order: str = "time") -> None:
+        msgs = ordered_messages(df, order)
+        rows = msgs.select(
+            (F.row_number().over(Window.orderBy(order)) - 1).cast("bigint").alias("msg_offset"),
+            F.lit(self.partition).cast("int").alias("msg_partition"),
+            F.lit(self.topic).alias("topic"),
+            F.col("key").alias("msg_key"),
+            "value",
+            F.current_timestamp().alias("published_at"),
+            F.lit(0).alias("ts_type"),
+        )
+        rows.write.mode("append").parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
