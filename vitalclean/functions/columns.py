@@ -25,10 +25,20 @@ def without_tokens(col: str | Column, tokens: Sequence[str]) -> Column:
     return F.when(~c.isin(*tokens), c) if tokens else c
 
 
+# A decimal number written in text, optionally signed and with an exponent.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def finite_double(col: str | Column) -> Column:
-    """Number held by a text or numeric value; null if none or not finite."""
-    d = _c(col).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(_INF)), d)
+    """Number held by a text or numeric value; null if none or not finite.
+
+    Text must spell a decimal number; words such as ``Infinity`` and
+    suffixed forms such as ``12d`` are not numbers here.
+    """
+    c = _c(col)
+    d = c.try_cast("double")
+    is_number = c.cast("string").rlike(DECIMAL_TEXT)
+    return F.when(is_number & ~F.isnan(d) & (F.abs(d) != F.lit(_INF)), d)
 
 
 def truncated_int(col: str | Column) -> Column:

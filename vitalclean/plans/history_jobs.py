@@ -96,3 +96,33 @@ def history_end_to_end_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     rows = materialize(ingest_readings(topic_like, HEALTH, keep=("msg_time",)), "end_to_end")
     cleaned = clean_readings(rows, HEALTH, ["time"])
     return cleaned.select(*HEALTH.fields, "time")
+
+
+def _missing_list() -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in h.HISTORY_MISSING)
+
+
+def _typed_sql_column(c: str) -> str:
+    text = f"CASE WHEN {c} IN ({_missing_list()}) THEN NULL ELSE {c} END"
+    if c in h.HISTORY_NUMERIC:
+        num = f"TRY_CAST({text} AS DOUBLE)"
+        return f"CASE WHEN isfinite({num}) THEN {num} END AS {c}"
+    if c in h.HISTORY_DATES:
+        return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END AS {c}"
+    if c == "row_index":
+        return c
+    return f"{text} AS {c}"
+
+
+# DuckDB statements over the ``fitness_history`` table that state what the
+# typing and fill-rule jobs return; the tests run both and compare.
+HISTORY_TYPED_SQL = "SELECT " + ", ".join(_typed_sql_column(c) for c in h.HISTORY_COLUMNS) + " FROM fitness_history"
+
+HISTORY_COLUMN_FILL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL"
+    + ("" if c == "row_index" else f" AND CAST({c} AS VARCHAR) NOT IN ({_missing_list()})")
+    + f") AS present, count(*) AS total, "
+    + ("true" if c == "row_index" else f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({_missing_list()})) >= 0.3 * count(*)")
+    + " AS kept FROM fitness_history"
+    for c in h.HISTORY_COLUMNS
+)

@@ -59,3 +59,38 @@ def daily_wearer_activity_from_store(spark: SparkSession, tables: str) -> DataFr
         F.sum("calories").alias("total_calories"),
         F.avg("bpm").alias("mean_bpm"),
     )
+
+
+# DuckDB statements over the ``stored_readings`` table that state what the
+# jobs above return; the tests run both and compare.
+_UNIQUE_DOCS_SQL = (
+    "SELECT DISTINCT id, temperature, date, hour, calories, distance, bpm, steps, age, gender, bmi, time "
+    "FROM stored_readings"
+)
+
+MARKER_DOCUMENTS_SQL = """
+SELECT doc_id, field, marker FROM (
+  SELECT doc_id, 'age' AS field, age AS marker FROM stored_readings
+  UNION ALL SELECT doc_id, 'gender', gender FROM stored_readings
+  UNION ALL SELECT doc_id, 'bmi', bmi FROM stored_readings
+) WHERE marker IN ('"NaN"', 'NaN', '')
+"""
+
+REPEATED_STORED_KEYS_SQL = """
+SELECT id, time, count(*) AS docs,
+       count(DISTINCT row(temperature, date, hour, calories, distance, bpm, steps, age, gender, bmi)) = 1 AS identical
+FROM stored_readings WHERE time IS NOT NULL
+GROUP BY id, time HAVING count(*) > 1
+"""
+
+HOURLY_VITALS_SQL = f"""
+SELECT time, count(*) AS readings, count(DISTINCT id) AS wearers, avg(bpm) AS mean_bpm,
+       avg(calories) AS mean_calories, sum(steps) AS total_steps, sum(distance) AS total_distance
+FROM ({_UNIQUE_DOCS_SQL}) WHERE time IS NOT NULL GROUP BY time
+"""
+
+DAILY_WEARER_ACTIVITY_SQL = f"""
+SELECT id, date, count(DISTINCT time) AS hours, sum(steps) AS total_steps, sum(distance) AS total_distance,
+       sum(calories) AS total_calories, avg(bpm) AS mean_bpm
+FROM ({_UNIQUE_DOCS_SQL}) GROUP BY id, date
+"""
