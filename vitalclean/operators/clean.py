@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalclean.functions import clip, key_eq
@@ -20,6 +20,7 @@ from vitalclean.operators.stats import (
     column_means,
     column_modes,
     iqr_fences,
+    mode_struct,
     quartiles,
     seeded_draw,
     widen,
@@ -145,6 +146,74 @@ def join_stats(frames: Sequence[DataFrame], by: Sequence[str]) -> list[DataFrame
     return [out]
 
 
+def _value_counts(df: DataFrame, spec: ReadingSpec, by: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """One count table for every statistic that depends on value frequencies.
+
+    Rows are (by..., m, x, s, c): measure or label name ``m``, its numeric
+    value ``x`` or text value ``s``, and how many rows hold it.  Measures
+    clipped by quartiles and the label columns have few distinct values per
+    group, so map-side aggregation shrinks this table before the shuffle.
+    """
+    labels = list(spec.modes) + [c for c in spec.draw_cols if c not in spec.modes]
+    parts = [F.struct(F.lit(c).alias("m"), F.col(c).cast("double").alias("x"), F.lit(None).cast("string").alias("s")) for c in numeric]
+    parts += [F.struct(F.lit(c).alias("m"), F.lit(None).cast("double").alias("x"), F.col(c).alias("s")) for c in labels]
+    long = df.select(*by, F.explode(F.array(*parts)).alias("_v")).select(*by, "_v.m", "_v.x", "_v.s")
+    return long.groupBy(*by, "m", "x", "s").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _frequency_stats(df: DataFrame, spec: ReadingSpec, by: Sequence[str], seed: int, count_missing: bool, exact: bool) -> DataFrame:
+    """Exact quartile fences, label modes and label draws of each group, in one wide row."""
+    by = list(by)
+    numeric = list(spec.iqr_cols) if exact else []
+    counts = _value_counts(df, spec, by, numeric)
+    present = F.when(F.col("x").isNotNull(), F.col("c"))
+    w = Window.partitionBy(*by, "m").orderBy(F.col("x").asc_nulls_last())
+    ranked = counts.select(
+        "*",
+        F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+    )
+    aggs = []
+    for c in numeric:
+        hit = (F.col("m") == c) & F.col("x").isNotNull()
+        aggs += [
+            F.min(F.when(hit & (F.col("cum") * 4 >= F.col("n")), F.col("x"))).alias(f"_{c}_q1"),
+            F.min(F.when(hit & (F.col("cum") * 4 >= F.col("n") * 3), F.col("x"))).alias(f"_{c}_q3"),
+        ]
+    for c in spec.modes:
+        key = mode_struct("c", "s")
+        cond = F.col("m") == c
+        if not count_missing:
+            cond = cond & F.col("s").isNotNull()
+        aggs.append(F.min(F.when(cond, key)).alias(f"_{c}_best"))
+    for c in spec.draw_cols:
+        order = F.xxhash64(F.lit(int(seed)), *[F.col(b) for b in by], F.col("s"))
+        aggs.append(F.min_by(F.col("s"), F.when((F.col("m") == c) & F.col("s").isNotNull(), order)).alias(f"{c}_fill"))
+    wide = ranked.groupBy(*by).agg(*aggs)
+    out = [F.col(b) for b in by]
+    k = F.lit(spec.iqr_k)
+    for c in numeric:
+        q1, q3 = F.col(f"_{c}_q1"), F.col(f"_{c}_q3")
+        out += [(q1 - k * (q3 - q1)).alias(f"{c}_lo"), (q3 + k * (q3 - q1)).alias(f"{c}_hi")]
+    out += [F.col(f"_{c}_best.value").alias(f"{c}_fill") for c in spec.modes]
+    out += [F.col(f"{c}_fill") for c in spec.draw_cols]
+    return wide.select(*out)
+
+
+def _row_stats(df: DataFrame, spec: ReadingSpec, by: Sequence[str], rel_error: float) -> DataFrame:
+    """Sigma bounds (and sketch quartile fences when approximate), one pass over the rows."""
+    aggs = sigma_bound_aggs(spec.sigma_cols, spec.sigma_k)
+    post = [F.col(c) for c in [*by]] + [F.col(f"{c}_{e}") for c in spec.sigma_cols for e in ("lo", "hi")]
+    if rel_error > 0:
+        accuracy = max(1, int(round(1.0 / rel_error)))
+        k = F.lit(spec.iqr_k)
+        for c in spec.iqr_cols:
+            aggs.append(F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(f"_{c}_q"))
+            q1, q3 = F.col(f"_{c}_q")[0], F.col(f"_{c}_q")[1]
+            post += [(q1 - k * (q3 - q1)).alias(f"{c}_lo"), (q3 + k * (q3 - q1)).alias(f"{c}_hi")]
+    return df.groupBy(*by).agg(*aggs).select(*post)
+
+
 def first_round_stats(
     df: DataFrame,
     spec: ReadingSpec = HEALTH,
@@ -153,14 +222,16 @@ def first_round_stats(
     seed: int = 0,
     count_missing: bool = True,
 ) -> list[DataFrame]:
-    """Fences, label modes and draws of each group, in one wide row."""
-    iqr = iqr_bounds(df, spec.iqr_cols, by, spec.iqr_k, rel_error)
-    sigma_draw = df.groupBy(*by).agg(
-        *sigma_bound_aggs(spec.sigma_cols, spec.sigma_k),
-        *[seeded_draw(c, by, seed).alias(f"{c}_fill") for c in spec.draw_cols],
-    )
-    modes = mode_fills(df, list(spec.modes), by, count_missing)
-    return join_stats([iqr, sigma_draw, modes], by)
+    """Fences, label modes and draws of each group, in one wide row.
+
+    Two aggregations over the rows: a value-count table (exact quartiles,
+    modes, draws; one shuffle of distinct values, one window, one group-by)
+    and a moments pass (sigma bounds, and sketch quartiles when
+    ``rel_error > 0``).
+    """
+    freq = _frequency_stats(df, spec, by, seed, count_missing, exact=rel_error <= 0)
+    rows = _row_stats(df, spec, by, rel_error)
+    return join_stats([freq, rows], by)
 
 
 def clip_bounds(

@@ -34,6 +34,7 @@ from vitalclean.functions import (
 from vitalclean.spec import HEALTH, ReadingSpec
 
 READINGS = "_readings"
+PARSED = "_parsed"
 
 
 def decode_payload(df: DataFrame, value: str = "value", out: str = "payload") -> DataFrame:
@@ -48,13 +49,26 @@ def readings_array(text: Column, spec: ReadingSpec = HEALTH) -> Column:
 
 
 def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
-    """Add the parsed readings array of each message body."""
-    return df.withColumn(READINGS, readings_array(F.col(text), spec))
+    """Add the parsed readings array of each message body.
+
+    The body is parsed once into its own column and the usability check
+    refers to that column, so the optimizer keeps a single JSON parse per
+    message instead of inlining it into every reference.
+    """
+    parsed = df.withColumn(PARSED, F.from_json(F.col(text), spec.wire_schema()))
+    arr = F.col(PARSED)
+    usable = arr.isNotNull() & ~F.exists(arr, lambda r: r.isNull())
+    return parsed.withColumn(READINGS, F.when(usable, arr)).drop(PARSED)
 
 
 def explode_readings(df: DataFrame, spec: ReadingSpec = HEALTH, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
-    """One row per array element: ``keep`` columns, ``pos`` and the fields."""
-    exploded = df.select(*keep, F.posexplode(READINGS).alias("pos", "_r"))
+    """One row per array element: ``keep`` columns, ``pos`` and the fields.
+
+    The outer form plus a filter on the position gives the same rows as a
+    plain explode, but keeps Spark from inferring a size filter on the array
+    and pushing it (with the JSON parse inlined) below the parse.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(READINGS).alias("pos", "_r")).where(F.col("pos").isNotNull())
     return exploded.select(*keep, "pos", *[F.col("_r")[f].alias(f) for f in spec.fields])
 
 
@@ -118,11 +132,45 @@ def is_valid(spec: ReadingSpec = HEALTH) -> Column:
     return cond
 
 
+def _typed_element(r: Column, i: Column, spec: ReadingSpec) -> Column:
+    """One parsed record typed: its position in the array and every field."""
+    vals = []
+    for f in spec.fields:
+        raw = without_tokens(r[f], spec.missing_tokens)
+        t = spec.ddl_type(f)
+        if t == "double":
+            v = finite_double(raw)
+        elif t == "int":
+            v = truncated_int(raw)
+        elif t == "date":
+            v = strict_date(raw)
+        else:
+            v = raw
+        vals.append(v.alias(f))
+    return F.struct(i.alias("pos"), *vals)
+
+
+def _element_valid(r: Column, spec: ReadingSpec) -> Column:
+    cond = present_count([r[f] for f in spec.fields]) >= spec.min_present
+    for k in spec.keys:
+        cond = cond & r[k].isNotNull()
+    return cond
+
+
 def ingest_readings(messages: DataFrame, spec: ReadingSpec = HEALTH, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
-    """Typed, validated readings with their event time, one row per reading."""
-    typed = typed_readings(parse_readings(messages, spec, keep), spec)
-    valid = typed.where(is_valid(spec)).drop("present")
-    return add_event_time(valid, spec)
+    """Typed, validated readings with their event time, one row per reading.
+
+    Typing and validation run on the parsed array before it is exploded
+    (``transform`` then ``filter``), so each field is converted once and
+    the validation filter cannot be pushed below the conversions; the result
+    equals exploding first and then applying ``cast_readings``,
+    ``drop_sparse_rows`` and ``require_keys``.
+    """
+    df = parse_messages(decode_payload(messages), spec)
+    typed = F.transform(F.col(READINGS), lambda r, i: _typed_element(r, i, spec))
+    kept = F.filter(typed, lambda r: _element_valid(r, spec))
+    rows = df.select(*keep, F.inline_outer(kept)).where(F.col("pos").isNotNull())
+    return add_event_time(rows, spec)
 
 
 def reject_reason(spec: ReadingSpec = HEALTH) -> Column:

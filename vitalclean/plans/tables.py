@@ -14,9 +14,21 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A topic saved in few large row groups scans as a handful of tasks, and
+    JSON parsing is the costly step, so it is worth one small shuffle of the
+    messages to parse them on every core.  A large table already scans as
+    many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    """The readings topic as saved."""
-    return read_topic_table(spark, table_path(tables, "reading_messages"))
+    """The readings topic as saved, spread over the cores for parsing."""
+    return spread(read_topic_table(spark, table_path(tables, "reading_messages")))
 
 
 def readings(spark: SparkSession, tables: str, keep=("msg_offset",)) -> DataFrame:
@@ -30,7 +42,8 @@ def staged_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables, "fitness_history"))
+    """The history export, every field as text, spread over the cores for typing."""
+    return spread(spark.read.parquet(table_path(tables, "fitness_history")))
 
 
 def stored(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitalclean.functions import key_eq
@@ -59,10 +59,17 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     of the cleaner): the source is parsed once, later passes read only the
     columns they need, and lineage is cut at a table that outlives executors.
     """
+    return materialize_counted(df, label)[0]
+
+
+def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed during the write."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    rows = int(obs.get.get("rows", 0))
+    return spark.read.schema(df.schema).parquet(path), rows
 
 
 def attach(
@@ -92,9 +99,9 @@ def attach(
         return out
     if len(frames) != 1:
         raise ValueError("grouped statistics must be joined into one table first")
-    stats = materialize(frames[0], "stats")
+    stats, n = materialize_counted(frames[0], "stats")
     value_cols = [c for c in stats.columns if c not in by]
-    small = stats.count() <= max_broadcast_rows
+    small = n <= max_broadcast_rows
     keys = [f"_k{i}" for i in range(len(by))]
     right = stats.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *value_cols)
     if small:
