@@ -155,9 +155,8 @@ def _present(series):
 
 def clean(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     """Clip and fill every group; bmi gaps are left for the caller to check."""
-    groups = rows.groupby(by, dropna=False, sort=False) if by else [((), rows)]
     out = []
-    for _, g in groups:
+    for _, g in group_rows(rows, by):
         g = g.copy()
         for c in IQR:
             vals = _present(g[c])
@@ -183,3 +182,138 @@ def clean(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
             g[c] = [fill if v is None else v for v in vals]
         out.append(g)
     return pd.concat(out, ignore_index=True) if out else rows.iloc[0:0]
+
+
+def message_problem(value):
+    if value is None:
+        return "null_value"
+    text = bytes(value).decode("utf-8", errors="replace")
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if isinstance(obj, dict):
+        return None
+    if not isinstance(obj, list):
+        return "not_array"
+    if not obj:
+        return "empty_array"
+    if any(not isinstance(e, dict) for e in obj):
+        return "bad_element"
+    return None
+
+
+def rejected(messages: pd.DataFrame) -> pd.DataFrame:
+    t = typed(parse(messages))
+    raw = parse(messages)
+    keys_missing = t["id"].isna() | t["date"].isna() | t["hour"].isna()
+    reason = [
+        "sparse" if p < 5 else ("missing_key" if k else None) for p, k in zip(t["present"], keys_missing)
+    ]
+    out = pd.DataFrame({"msg_offset": t["msg_offset"], "pos": t["pos"], "id": raw["id"], "present": t["present"], "reason": reason})
+    return out[out["reason"].notna()].reset_index(drop=True)
+
+
+def _cell(v):
+    return None if v is None or v is pd.NaT or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def group_rows(rows: pd.DataFrame, by: list[str]):
+    """(key tuple, rows) per group; a null key value forms its own group."""
+    if not by:
+        return [((), rows)]
+    index: dict = {}
+    for i, key in zip(rows.index, zip(*[rows[b] for b in by])):
+        index.setdefault(tuple(_cell(k) for k in key), []).append(i)
+    return [(k, rows.loc[ix]) for k, ix in index.items()]
+
+
+def iqr_report(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    out = []
+    for key, g in group_rows(rows, by):
+        key = key if isinstance(key, tuple) else (key,)
+        for c in IQR:
+            vals = _present(g[c])
+            q1, q3 = quartile(vals, 1), quartile(vals, 3)
+            lo = hi = None
+            if q1 is not None:
+                lo, hi = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+            out.append({**dict(zip(by, key)), "measure": c, "n": len(vals), "q1": q1, "q3": q3, "lower": lo, "upper": hi})
+    return pd.DataFrame(out)
+
+
+def sigma_report(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    out = []
+    for key, g in group_rows(rows, by):
+        key = key if isinstance(key, tuple) else (key,)
+        vals = _present(g["bpm"])
+        n = len(vals)
+        mean = sum(vals) / n if n else None
+        sd = math.sqrt(sum((x - mean) ** 2 for x in vals) / (n - 1)) if n >= 2 else None
+        lo = mean - 3 * sd if sd is not None else None
+        hi = mean + 3 * sd if sd is not None else None
+        out.append({**dict(zip(by, key)), "n": n, "mean": mean, "sd": sd, "lower": lo, "upper": hi})
+    return pd.DataFrame(out)
+
+
+def modes_report(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    out = []
+    for key, g in group_rows(rows, by):
+        key = key if isinstance(key, tuple) else (key,)
+        rec = dict(zip(by, key))
+        for c, d in MODE_DEFAULTS.items():
+            vals = [None if pd.isna(v) else v for v in g[c]]
+            rec[f"{c}_mode"] = _mode(vals, d)
+            rec[f"missing_{c}"] = sum(v is None for v in vals)
+        out.append(rec)
+    return pd.DataFrame(out)[[*by, "gender_mode", "age_mode", "missing_gender", "missing_age"]]
+
+
+def fill_means(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    cleaned_keep = clean_clip_only(rows, by)
+    out = []
+    for key, g in group_rows(cleaned_keep, by):
+        key = key if isinstance(key, tuple) else (key,)
+        rec = dict(zip(by, key))
+        for c in MEANS:
+            vals = _present(g[c])
+            rec[c] = sum(vals) / len(vals) if vals else 0.0
+        out.append(rec)
+    return pd.DataFrame(out)
+
+
+def clean_clip_only(rows: pd.DataFrame, by: list[str], iqr=True, sigma=True) -> pd.DataFrame:
+    out = []
+    for _, g in group_rows(rows, by):
+        g = g.copy()
+        if iqr:
+            for c in IQR:
+                vals = _present(g[c])
+                q1, q3 = quartile(vals, 1), quartile(vals, 3)
+                lo = hi = None
+                if q1 is not None:
+                    lo, hi = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+                g[c] = [_clip(None if pd.isna(v) else float(v), lo, hi) for v in g[c]]
+        if sigma:
+            vals = _present(g["bpm"])
+            lo = hi = None
+            if len(vals) >= 2:
+                m = sum(vals) / len(vals)
+                sd = math.sqrt(sum((x - m) ** 2 for x in vals) / (len(vals) - 1))
+                lo, hi = m - 3 * sd, m + 3 * sd
+            g["bpm"] = [_clip(None if pd.isna(v) else float(v), lo, hi) for v in g["bpm"]]
+        out.append(g)
+    return pd.concat(out, ignore_index=True) if out else rows.iloc[0:0]
+
+
+def late_messages(rows: pd.DataFrame, messages: pd.DataFrame) -> pd.DataFrame:
+    hours = rows[rows["time"].notna()].groupby("msg_offset")["time"].max()
+    part = dict(zip(messages["msg_offset"], messages["msg_partition"]))
+    out = []
+    items = sorted(hours.items())
+    for off, h in items:
+        earlier = [h2 for o2, h2 in items if o2 < off and part[o2] == part[off]]
+        if earlier and max(earlier) > h:
+            m = max(earlier)
+            out.append({"msg_offset": off, "message_hour": h, "max_earlier_hour": m, "hours_behind": int((m - h).total_seconds() // 3600)})
+    return pd.DataFrame(out, columns=["msg_offset", "message_hour", "max_earlier_hour", "hours_behind"])

@@ -23,6 +23,7 @@ from vitalclean.operators.stats import (
     mode_struct,
     quartiles,
     seeded_draw,
+    sketch_accuracy,
     widen,
 )
 from vitalclean.spec import HEALTH, ReadingSpec
@@ -205,7 +206,7 @@ def _row_stats(df: DataFrame, spec: ReadingSpec, by: Sequence[str], rel_error: f
     aggs = sigma_bound_aggs(spec.sigma_cols, spec.sigma_k)
     post = [F.col(c) for c in [*by]] + [F.col(f"{c}_{e}") for c in spec.sigma_cols for e in ("lo", "hi")]
     if rel_error > 0:
-        accuracy = max(1, int(round(1.0 / rel_error)))
+        accuracy = sketch_accuracy(rel_error)
         k = F.lit(spec.iqr_k)
         for c in spec.iqr_cols:
             aggs.append(F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(f"_{c}_q"))

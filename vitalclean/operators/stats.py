@@ -16,12 +16,24 @@ group is ever collected into one buffer:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Spark's quantile sketch can exceed its nominal rank error slightly after
+# merging partial summaries; building it this many times tighter keeps the
+# stated bound.
+SKETCH_MARGIN = 4
+
+
+def sketch_accuracy(rel_error: float) -> int:
+    """``percentile_approx`` accuracy that guarantees rank error ``rel_error``."""
+    return max(1, int(math.ceil(SKETCH_MARGIN / rel_error)))
+
+
 def _long_measures(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Stack ``cols`` into (by..., measure, v) with ``v`` as double."""
     stacked = F.explode(
@@ -48,7 +60,7 @@ def quartiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rel_er
     by = list(by)
     long = _long_measures(df, cols, by)
     if rel_error > 0:
-        accuracy = max(1, int(round(1.0 / rel_error)))
+        accuracy = sketch_accuracy(rel_error)
         agg = long.groupBy(*by, "measure").agg(
             F.count("v").alias("n"),
             F.percentile_approx("v", [0.25, 0.75], accuracy).alias("_q"),
