@@ -317,3 +317,39 @@ def late_messages(rows: pd.DataFrame, messages: pd.DataFrame) -> pd.DataFrame:
             m = max(earlier)
             out.append({"msg_offset": off, "message_hour": h, "max_earlier_hour": m, "hours_behind": int((m - h).total_seconds() // 3600)})
     return pd.DataFrame(out, columns=["msg_offset", "message_hour", "max_earlier_hour", "hours_behind"])
+
+
+HISTORY_MISSING = {
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+}
+
+
+def history_trim(history: pd.DataFrame) -> pd.DataFrame:
+    """Typed, 11 fields, integer hour in 0..23, time, rows from the first calories hour on."""
+    rows = []
+    for r in history.itertuples(index=False):
+        rec = r._asdict()
+
+        def txt(c):
+            v = rec.get(c)
+            return None if v is None or v in HISTORY_MISSING else v
+
+        date, hour = _date(txt("date")), _number(txt("hour"))
+        if date is None or hour is None:
+            continue
+        h = math.trunc(hour)
+        if not 0 <= h <= 23:
+            continue
+        out = {"row_index": rec["row_index"], "id": txt("id"), "temperature": _number(txt("temperature")), "date": date, "hour": h}
+        for c in ("calories", "distance", "bpm", "steps"):
+            out[c] = _number(txt(c))
+        for c in ("age", "gender", "bmi"):
+            out[c] = txt(c)
+        out["time"] = dt.datetime(date.year, date.month, date.day, h)
+        rows.append(out)
+    df = pd.DataFrame(rows)
+    cal = df[df["calories"].notna()]
+    if cal.empty:
+        return df.iloc[0:0]
+    return df[df["time"] >= cal["time"].min()].reset_index(drop=True)
