@@ -63,11 +63,10 @@ class ReadingSpec:
         return f"array<struct<{inner}>>"
 
 
-# Hourly readings of wearable health devices.  Field order, the three
-# missing-value spellings (empty text, NaN, and NaN with its quotes as the
-# JSON reader renders a bare NaN token), the 5-of-11 presence rule, the
-# clip factors of 3 and the fallback labels MALE and <30 follow the
-# original stream job.
+# Hourly readings of wearable health devices: field order of a message, the
+# three missing-value spellings (empty text, NaN, and NaN with its quotes, as
+# the JSON reader renders a bare NaN token in a text field), the 5-of-11
+# presence rule, clip factors of 3 and the fallback labels MALE and <30.
 HEALTH = ReadingSpec(
     fields=("id", "temperature", "date", "hour", "calories", "distance", "bpm", "steps", "age", "gender", "bmi"),
     keys=("id", "date", "hour"),

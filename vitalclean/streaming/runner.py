@@ -9,7 +9,7 @@ of adding rows twice.
 
 * ``stream_raw_to_store``: typed, validated readings, appended per batch.
 * ``stream_clean_per_batch``: each micro-batch cleaned with its own
-  statistics, as the original job does.
+  statistics, the way a plain per-batch job cleans.
 * ``stream_clean_by_hour``: statistics per event hour over all readings that
   have arrived for that hour.  Each batch stores its raw readings by hour,
   recomputes the cleaned rows of only the hours it touched and overwrites
@@ -82,7 +82,7 @@ def stream_clean_per_batch(
 ):
     """Clean each micro-batch with statistics of that batch alone, then append it.
 
-    With ``by=()`` this is the original job's behaviour: results depend on
+    With ``by=()`` the statistics cover exactly one batch, so results depend on
     how readings fall into batches.  The batch is written to the work folder
     once, so the statistics rounds do not re-read the source.
     """
