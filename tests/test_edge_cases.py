@@ -160,3 +160,28 @@ def test_pack_then_ingest_round_trips(spark):
     back = ingest_readings(packed.select(F.col("time").alias("t"), F.col("value").cast("binary").alias("value")), keep=("t",))
     cols = list(HEALTH.fields) + ["time"]
     assert sorted(map(tuple, back.select(*cols).collect())) == sorted(map(tuple, rows.select(*cols).collect()))
+
+
+def _history(spark, bpm_values):
+    # Made-up export rows: ten hours of one wearer, every field as text.
+    rows = [
+        (i, "w1", "2024-01-01", f"{i}.0", "0.1", "80.0", "10.0",
+         bpm_values[i] if i < len(bpm_values) else "NA", "5.0", "<30", "MALE", "<19")
+        for i in range(10)
+    ]
+    schema = ("row_index long, id string, date string, hour string, temperature string, calories string, "
+              "distance string, bpm string, steps string, age string, gender string, bmi string")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_fill_rule_names_a_lost_required_field(spark):
+    from vitalclean.operators.history import column_fill, replay_rows
+
+    ok = _history(spark, ["60", "61", "62"])
+    fill = {r["column_name"]: r["kept"] for r in column_fill(ok).collect()}
+    assert fill["bpm"] is True
+    assert replay_rows(ok).count() == 10
+    sparse = _history(spark, ["60", "61"])
+    assert {r["column_name"]: r["kept"] for r in column_fill(sparse).collect()}["bpm"] is False
+    with pytest.raises(Exception, match="bpm"):
+        replay_rows(sparse).collect()

@@ -42,22 +42,22 @@ def read_history_csv(spark, path: str, schema: str | None = None) -> DataFrame:
     return reader.csv(path)
 
 
+def typed_history_column(c: str, missing: Sequence[str] = HISTORY_MISSING) -> Column:
+    """One export column typed: numbers, dates, or text with missing spellings as null."""
+    if c == "row_index":
+        return F.col(c).cast("bigint")
+    text = without_tokens(F.col(c).cast("string"), missing)
+    if c in HISTORY_NUMERIC:
+        return finite_double(text)
+    if c in HISTORY_DATES:
+        return strict_date(text)
+    return text
+
+
 def typed_history(raw: DataFrame, missing: Sequence[str] = HISTORY_MISSING) -> DataFrame:
     """Missing spellings to null, numeric text to doubles, ``yyyy-MM-dd`` to dates."""
-    out = {}
-    for c in raw.columns:
-        if c == "row_index":
-            out[c] = F.col(c).cast("bigint")
-            continue
-        text = without_tokens(F.col(c).cast("string"), missing)
-        if c in HISTORY_NUMERIC:
-            out[c] = finite_double(text)
-        elif c in HISTORY_DATES:
-            out[c] = strict_date(text)
-        else:
-            out[c] = text
     cols = [c for c in HISTORY_COLUMNS if c in raw.columns] + [c for c in raw.columns if c not in HISTORY_COLUMNS]
-    return raw.select(*[out[c].alias(c) for c in cols])
+    return raw.select(*[typed_history_column(c, missing).alias(c) for c in cols])
 
 
 def column_fill(raw: DataFrame, missing: Sequence[str] = HISTORY_MISSING, min_fill: float = MIN_FILL) -> DataFrame:
@@ -106,6 +106,55 @@ def hour_rows(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
     return rows.select(*cols, event_time(spec.date_col, spec.hour_col).alias(spec.time_col))
 
 
+def _present_text(c: str, missing: Sequence[str]) -> Column:
+    return without_tokens(F.col(c).cast("string"), missing).isNotNull()
+
+
+def replay_rows(
+    raw: DataFrame,
+    spec: ReadingSpec = HEALTH,
+    missing: Sequence[str] = HISTORY_MISSING,
+    min_fill: float = MIN_FILL,
+    trim_col: str | None = "calories",
+) -> DataFrame:
+    """Typed export rows ready for replay, as one lazy plan.
+
+    Equivalent to pruning sparse columns (failing if a required field would
+    go), ``hour_rows`` and ``trim_leading``: a single aggregate over the
+    export yields the cutoff hour and the fill check, evaluated once as a
+    scalar subquery.  A required field below the fill rule stops the job
+    with an error naming it.
+    """
+    rows = hour_rows(typed_history(raw, missing), spec)
+    total = F.count(F.lit(1))
+    checks = [
+        F.when(F.sum(_present_text(c, missing).cast("bigint")) < F.lit(min_fill) * total, F.lit(c))
+        for c in spec.fields
+    ]
+    lost = F.concat_ws(", ", *checks)
+    aggs = [
+        F.when(
+            lost != "",
+            F.raise_error(F.concat(F.lit(f"required field(s) removed by the {min_fill:.0%} fill rule: "), lost)),
+        )
+        .otherwise(F.lit(True))
+        .alias("ok")
+    ]
+    if trim_col:
+        date = typed_history_column(spec.date_col, missing)
+        hour = typed_history_column(spec.hour_col, missing).try_cast("int")
+        valid_time = event_time(date, hour)
+        in_range = date.isNotNull() & (hour >= 0) & (hour <= 23)
+        has_value = typed_history_column(trim_col, missing).isNotNull()
+        aggs.append(F.min(F.when(in_range & has_value, valid_time)).alias("cutoff"))
+    profile = raw.agg(*aggs)
+    packed = profile.select(F.struct(*profile.columns).alias("p")).scalar()
+    cond = packed["ok"]
+    if trim_col:
+        cond = cond & (F.col(spec.time_col) >= packed["cutoff"])
+    return rows.where(cond)
+
+
 def first_valid(rows: DataFrame, col: str, key: str = "time") -> Column:
     """Scalar subquery: the earliest ``key`` of a row where ``col`` is present."""
     return rows.where(F.col(col).isNotNull()).agg(F.min(key)).scalar()

@@ -26,14 +26,13 @@ def history_column_fill(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _hour_rows(spark: SparkSession, tables: str) -> DataFrame:
-    raw = history(spark, tables)
-    typed = h.drop_sparse_columns(h.typed_history(raw), h.column_fill(raw))
-    return h.hour_rows(typed)
+    """Rows with a valid hour, after the fill check, before any trim."""
+    return h.replay_rows(history(spark, tables), trim_col=None)
 
 
 def trim_history_leading_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Rows ready for replay: pruned, 11 fields, hour time, leading hours cut."""
-    return h.trim_leading(_hour_rows(spark, tables)).select(*TRIM_COLUMNS)
+    return h.replay_rows(history(spark, tables)).select(*TRIM_COLUMNS)
 
 
 def trim_history_positional(spark: SparkSession, tables: str) -> DataFrame:
