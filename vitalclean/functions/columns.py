@@ -19,10 +19,23 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _sql_text(t: str) -> str:
+    return "'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def without_tokens(col: str | Column, tokens: Sequence[str]) -> Column:
-    """The text, or null when it is one of the missing-value spellings."""
-    c = _c(col)
-    return F.when(~c.isin(*tokens), c) if tokens else c
+    """The text, or null when it is one of the missing-value spellings.
+
+    For a named column the test is written as one SQL expression, which
+    builds in a single call instead of one call per spelling.
+    """
+    if not tokens:
+        return _c(col)
+    if isinstance(col, str):
+        name = "`" + col.replace("`", "``") + "`"
+        listed = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(f"CASE WHEN CAST({name} AS STRING) IN ({listed}) THEN NULL ELSE CAST({name} AS STRING) END")
+    return F.when(~col.isin(*tokens), col)
 
 
 # A decimal number written in text, optionally signed and with an exponent.

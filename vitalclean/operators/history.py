@@ -46,7 +46,7 @@ def typed_history_column(c: str, missing: Sequence[str] = HISTORY_MISSING) -> Co
     """One export column typed: numbers, dates, or text with missing spellings as null."""
     if c == "row_index":
         return F.col(c).cast("bigint")
-    text = without_tokens(F.col(c).cast("string"), missing)
+    text = without_tokens(c, missing)
     if c in HISTORY_NUMERIC:
         return finite_double(text)
     if c in HISTORY_DATES:
@@ -69,7 +69,7 @@ def column_fill(raw: DataFrame, missing: Sequence[str] = HISTORY_MISSING, min_fi
     cols = raw.columns
     counts = raw.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count(without_tokens(F.col(c).cast("string"), missing)).alias(c) for c in cols],
+        *[F.count(without_tokens(c, missing)).alias(c) for c in cols],
     )
     long = counts.unpivot(["_total"], cols, "column_name", "present")
     return long.select(
@@ -107,7 +107,7 @@ def hour_rows(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
 
 
 def _present_text(c: str, missing: Sequence[str]) -> Column:
-    return without_tokens(F.col(c).cast("string"), missing).isNotNull()
+    return without_tokens(c, missing).isNotNull()
 
 
 def replay_rows(
