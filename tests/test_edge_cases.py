@@ -175,13 +175,13 @@ def _history(spark, bpm_values):
 
 
 def test_fill_rule_names_a_lost_required_field(spark):
-    from vitalclean.operators.history import column_fill, replay_rows
+    from vitalclean.operators.history import column_fill, replay_input, replay_rows
 
     ok = _history(spark, ["60", "61", "62"])
     fill = {r["column_name"]: r["kept"] for r in column_fill(ok).collect()}
     assert fill["bpm"] is True
-    assert replay_rows(ok).count() == 10
+    assert replay_rows(replay_input(ok)).count() == 10
     sparse = _history(spark, ["60", "61"])
     assert {r["column_name"]: r["kept"] for r in column_fill(sparse).collect()}["bpm"] is False
-    with pytest.raises(Exception, match="bpm"):
-        replay_rows(sparse).collect()
+    with pytest.raises(ValueError, match="bpm"):
+        replay_rows(replay_input(sparse))

@@ -110,49 +110,68 @@ def _present_text(c: str, missing: Sequence[str]) -> Column:
     return without_tokens(c, missing).isNotNull()
 
 
-def replay_rows(
-    raw: DataFrame,
+def replay_input(raw: DataFrame, spec: ReadingSpec = HEALTH, missing: Sequence[str] = HISTORY_MISSING) -> DataFrame:
+    """``row_index`` and the typed fields, plus ``_has_{field}``: the raw text is present.
+
+    The flags keep what the fill rule needs from the raw text, so the
+    export can be typed once (and staged) and every later step reads only
+    typed columns.
+    """
+    cols = [c for c in ("row_index", *spec.fields) if c in raw.columns]
+    return raw.select(
+        *[typed_history_column(c, missing).alias(c) for c in cols],
+        *[_present_text(c, missing).alias(f"_has_{c}") for c in spec.fields],
+    )
+
+
+def replay_profile(
+    typed: DataFrame,
     spec: ReadingSpec = HEALTH,
-    missing: Sequence[str] = HISTORY_MISSING,
     min_fill: float = MIN_FILL,
-    trim_col: str | None = "calories",
+    trim_col: str = "calories",
 ) -> DataFrame:
-    """Typed export rows ready for replay, as one lazy plan.
+    """One row: required fields that fail the fill rule, and the trim cutoff hour.
 
-    Equivalent to pruning sparse columns (failing if a required field would
-    go), ``hour_rows`` and ``trim_leading``: a single aggregate over the
-    export yields the cutoff hour and the fill check, evaluated once as a
-    scalar subquery.  A required field below the fill rule stops the job
-    with an error naming it.
+    ``typed`` comes from ``replay_input``.  ``lost`` lists the fields
+    (comma-separated, empty when none); ``cutoff`` is the earliest valid hour
+    of a row where ``trim_col`` has a value.
     """
-    rows = hour_rows(typed_history(raw, missing), spec)
     total = F.count(F.lit(1))
     checks = [
-        F.when(F.sum(_present_text(c, missing).cast("bigint")) < F.lit(min_fill) * total, F.lit(c))
-        for c in spec.fields
+        F.when(F.sum(F.col(f"_has_{c}").cast("bigint")) < F.lit(min_fill) * total, F.lit(c)) for c in spec.fields
     ]
-    lost = F.concat_ws(", ", *checks)
-    aggs = [
-        F.when(
-            lost != "",
-            F.raise_error(F.concat(F.lit(f"required field(s) removed by the {min_fill:.0%} fill rule: "), lost)),
-        )
-        .otherwise(F.lit(True))
-        .alias("ok")
-    ]
-    if trim_col:
-        date = typed_history_column(spec.date_col, missing)
-        hour = typed_history_column(spec.hour_col, missing).try_cast("int")
-        valid_time = event_time(date, hour)
-        in_range = date.isNotNull() & (hour >= 0) & (hour <= 23)
-        has_value = typed_history_column(trim_col, missing).isNotNull()
-        aggs.append(F.min(F.when(in_range & has_value, valid_time)).alias("cutoff"))
-    profile = raw.agg(*aggs)
-    packed = profile.select(F.struct(*profile.columns).alias("p")).scalar()
-    cond = packed["ok"]
-    if trim_col:
-        cond = cond & (F.col(spec.time_col) >= packed["cutoff"])
-    return rows.where(cond)
+    hour = F.col(spec.hour_col).try_cast("int")
+    in_range = F.col(spec.date_col).isNotNull() & (hour >= 0) & (hour <= 23)
+    valid_time = event_time(spec.date_col, hour)
+    return typed.agg(
+        F.concat_ws(", ", *checks).alias("lost"),
+        F.min(F.when(in_range & F.col(trim_col).isNotNull(), valid_time)).alias("cutoff"),
+    )
+
+
+def replay_rows(
+    typed: DataFrame,
+    spec: ReadingSpec = HEALTH,
+    min_fill: float = MIN_FILL,
+    trim_col: str | None = "calories",
+) -> DataFrame:
+    """Export rows ready for replay, from ``replay_input`` (ideally staged).
+
+    Equivalent to pruning sparse columns (failing if a required field would
+    go), ``hour_rows`` and ``trim_leading``.  One aggregate
+    (``replay_profile``) yields the fill check and the cutoff hour; its
+    single row is read on the driver, the check raises naming any lost
+    field, and the cutoff becomes a literal filter on the rows.
+    """
+    profile = replay_profile(typed, spec, min_fill, trim_col or "calories").first()
+    if profile["lost"]:
+        raise ValueError(f"required field(s) removed by the {min_fill:.0%} fill rule: {profile['lost']}")
+    rows = hour_rows(typed.drop(*[f"_has_{c}" for c in spec.fields]), spec)
+    if not trim_col:
+        return rows
+    if profile["cutoff"] is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col(spec.time_col) >= F.lit(profile["cutoff"]).cast("timestamp_ntz"))
 
 
 def first_valid(rows: DataFrame, col: str, key: str = "time") -> Column:

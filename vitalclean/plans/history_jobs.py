@@ -25,14 +25,19 @@ def history_column_fill(spark: SparkSession, tables: str) -> DataFrame:
     return h.column_fill(history(spark, tables))
 
 
+def _typed(spark: SparkSession, tables: str) -> DataFrame:
+    """The export typed once and staged; later steps read typed columns only."""
+    return materialize(h.replay_input(history(spark, tables)), "history")
+
+
 def _hour_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Rows with a valid hour, after the fill check, before any trim."""
-    return h.replay_rows(history(spark, tables), trim_col=None)
+    return h.replay_rows(_typed(spark, tables), trim_col=None)
 
 
 def trim_history_leading_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Rows ready for replay: pruned, 11 fields, hour time, leading hours cut."""
-    return h.replay_rows(history(spark, tables)).select(*TRIM_COLUMNS)
+    return h.replay_rows(_typed(spark, tables)).select(*TRIM_COLUMNS)
 
 
 def trim_history_positional(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,7 +89,7 @@ def replay_history_to_topic(spark: SparkSession, tables: str, topic=None) -> Dat
 
 def clean_history_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Trimmed history rows that pass validation, cleaned with per-day statistics."""
-    rows = materialize(h.valid_history_rows(trim_history_leading_hours(spark, tables)), "history")
+    rows = h.valid_history_rows(trim_history_leading_hours(spark, tables))
     return clean_readings(rows, HEALTH, ["date"]).select(*TRIM_COLUMNS)
 
 
