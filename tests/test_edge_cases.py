@@ -185,3 +185,14 @@ def test_fill_rule_names_a_lost_required_field(spark):
     assert {r["column_name"]: r["kept"] for r in column_fill(sparse).collect()}["bpm"] is False
     with pytest.raises(ValueError, match="bpm"):
         replay_rows(replay_input(sparse))
+
+
+def test_pack_split_keeps_every_reading(spark):
+    bodies = [json.dumps([dict(FULL, id=f"u{i}") for i in range(50)])]
+    rows = ingest_readings(_messages(spark, bodies)).withColumn("hour", F.col("hour").cast("int"))
+    whole = pack_messages(rows).collect()
+    assert len(whole) == 1 and whole[0]["readings"] == 50
+    parts = pack_messages(rows, max_readings=10).collect()
+    assert sum(r["readings"] for r in parts) == 50 and len({r["part"] for r in parts}) > 1
+    ids = sorted(o["id"] for r in parts for o in json.loads(r["value"]))
+    assert ids == sorted(f"u{i}" for i in range(50))

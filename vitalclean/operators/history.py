@@ -214,11 +214,21 @@ def hour_sizes(rows: DataFrame, key: str = "time") -> DataFrame:
     return counts.select(key, F.row_number().over(Window.orderBy(key)).cast("bigint").alias("hour_number"), "readings")
 
 
-def pack_messages(rows: DataFrame, spec: ReadingSpec = HEALTH, key: str = "time") -> DataFrame:
+def pack_messages(
+    rows: DataFrame,
+    spec: ReadingSpec = HEALTH,
+    key: str = "time",
+    max_readings: int | None = None,
+) -> DataFrame:
     """One JSON array message per ``key`` value, holding all of its rows.
 
     Fields keep wire order; a missing value is written as JSON null, and
     ``date`` as ``yyyy-MM-dd``.  ``readings`` is the number of elements.
+
+    An hour's message is built by one task.  ``max_readings`` splits a key
+    with more rows into ``ceil(rows / max_readings)`` messages (column
+    ``part``), assigning rows by a hash of their content, for brokers with
+    a message size limit or hours too large for one task.
     """
     fields = []
     for f in spec.fields:
@@ -226,9 +236,17 @@ def pack_messages(rows: DataFrame, spec: ReadingSpec = HEALTH, key: str = "time"
         if f in spec.date_fields:
             c = F.date_format(c, "yyyy-MM-dd")
         fields.append(c.alias(f))
-    grouped = rows.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("_r"))
+    group = [key]
+    if max_readings:
+        from vitalclean.workspace import attach
+
+        sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(int(max_readings))).alias("_parts"))
+        rows = attach(rows, sizes, [key])
+        rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.col("_parts")).cast("int"))
+        group.append("part")
+    grouped = rows.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("_r"))
     return grouped.select(
-        key,
+        *group,
         F.to_json("_r", {"ignoreNullFields": "false"}).alias("value"),
         F.size("_r").cast("bigint").alias("readings"),
     )

@@ -127,6 +127,34 @@ class ParquetCollection:
         return p.getFileSystem(conf).exists(p)
 
 
+class MongoCollection:
+    """A MongoDB collection as a sink for the jobs.
+
+    With ``keys`` every write replaces documents with the same key values
+    and inserts new ones, so a replayed micro-batch does not add documents
+    twice; without keys rows are appended.
+    """
+
+    def __init__(self, database: str, collection: str, uri: str | None = None, keys: Sequence[str] = ()):
+        self.database, self.collection, self.uri, self.keys = database, collection, uri, tuple(keys)
+
+    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
+        if self.keys:
+            replace_mongo(df, self.keys, self.database, self.collection, self.uri)
+        else:
+            write_mongo(df, self.database, self.collection, self.uri)
+
+
+class CassandraTable:
+    """An existing Cassandra table as a sink; writes upsert by its primary key."""
+
+    def __init__(self, keyspace: str, table: str, **options: str):
+        self.keyspace, self.table, self.options = keyspace, table, options
+
+    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
+        write_cassandra(df, self.keyspace, self.table, **self.options)
+
+
 def replace_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``stored`` whose key is not in ``updates``, plus all ``updates``.
 
@@ -139,6 +167,8 @@ def replace_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -
 
 __all__ = [
     "CASSANDRA_FORMAT",
+    "CassandraTable",
+    "MongoCollection",
     "MONGO_FORMAT",
     "ParquetCollection",
     "cassandra_options",
