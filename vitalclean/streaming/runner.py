@@ -131,18 +131,24 @@ class HourPartitionedStore:
             .parquet(self.path)
         )
 
-    def read(self, spark, hours: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the hours listed in ``hours`` (a ``hour_key`` column).
+    def read(self, spark, hours: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of the listed hour partitions.
 
         Filtering on the partition column prunes whole folders, so only the
         requested hours are read.
         """
         df = spark.read.schema(self._read_schema()).parquet(self.path)
         if hours is not None:
-            df = df.join(F.broadcast(hours), HOUR_KEY, "left_semi")
+            df = df.where(F.col(HOUR_KEY).isin(*hours))
         drop = [HOUR_KEY] + ([self.extra_partition] if self.extra_partition else [])
         return df.drop(*drop)
 
+    def hours_of(self, spark, value: int) -> list[str]:
+        """Hour partitions holding rows of one ``extra_partition`` value (a batch)."""
+        df = spark.read.schema(self._read_schema()).parquet(self.path)
+        keys = df.where(F.col(self.extra_partition) == F.lit(int(value))).select(HOUR_KEY).distinct()
+        return [r[0] for r in keys.collect()]
+
     def exists(self, spark) -> bool:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -169,8 +175,9 @@ def stream_clean_by_hour(
     """Clean readings with statistics of their event hour as messages arrive.
 
     Per batch: ingest; store the readings by (hour, batch); list the hours
-    the batch touched; read every stored reading of those hours; clean them
-    per hour; overwrite those hours in the clean store.  ``on_clean`` (for
+    the batch touched (partition names, one per event hour); read every
+    stored reading of those hours; clean them per hour; overwrite those
+    hours in the clean store.  ``on_clean`` (for
     example an upsert into a document store keyed by offset and position)
     receives the rewritten rows.
     """
@@ -179,10 +186,11 @@ def stream_clean_by_hour(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), f"hourbatch-{batch_id}")
-        raw.write_hours(rows, batch_id)
-        touched = materialize(rows.select(hour_key().alias(HOUR_KEY)).distinct(), f"hours-{batch_id}")
-        if touched.isEmpty():
+        raw.write_hours(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), batch_id)
+        if not raw.exists(spark):
+            return
+        touched = raw.hours_of(spark, batch_id)
+        if not touched:
             return
         hour_rows = materialize(raw.read(spark, touched), f"hourrows-{batch_id}")
         cleaned = clean_readings(hour_rows, spec, ["time"])
