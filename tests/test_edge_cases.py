@@ -196,3 +196,14 @@ def test_pack_split_keeps_every_reading(spark):
     assert sum(r["readings"] for r in parts) == 50 and len({r["part"] for r in parts}) > 1
     ids = sorted(o["id"] for r in parts for o in json.loads(r["value"]))
     assert ids == sorted(f"u{i}" for i in range(50))
+
+
+def test_top_values_and_prepare_history(spark):
+    from vitalclean.operators.history import prepare_history
+    from vitalclean.operators.stats import top_values
+
+    df = spark.createDataFrame([("d", "a"), ("d", "b"), ("d", "b"), ("e", "c")], "date string, gender string")
+    top = {r["date"]: (r["gender"], r["count"]) for r in top_values(df, "gender", ["date"]).collect()}
+    assert top == {"d": ("b", 2), "e": ("c", 1)}
+    msgs = prepare_history(_history(spark, ["60", "61", "62"])).collect()
+    assert sum(r["readings"] for r in msgs) == 10 and len(msgs) == 10

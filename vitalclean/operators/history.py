@@ -42,6 +42,14 @@ def read_history_csv(spark, path: str, schema: str | None = None) -> DataFrame:
     return reader.csv(path)
 
 
+def read_history(spark, path: str, schema: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Read a history export: a headed CSV (every column as text) or a Parquet table."""
+    if fmt == "csv":
+        return read_history_csv(spark, path, schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.format(fmt).load(path)
+
+
 def typed_history_column(c: str, missing: Sequence[str] = HISTORY_MISSING) -> Column:
     """One export column typed: numbers, dates, or text with missing spellings as null."""
     if c == "row_index":
@@ -174,6 +182,21 @@ def replay_rows(
     return rows.where(F.col(spec.time_col) >= F.lit(profile["cutoff"]).cast("timestamp_ntz"))
 
 
+def project_history(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
+    """Keep ``row_index`` and the 11 fields, integer hour, and the hour ``time``."""
+    return hour_rows(typed, spec)
+
+
+def sort_history(rows: DataFrame, order: Sequence[str] = ("time",), tiebreak: str = "row_index") -> DataFrame:
+    """Rows in chronological order, ties broken by ``tiebreak``.
+
+    A distributed range-partitioned sort; positions in this order are
+    computed where needed as counts of earlier rows (see
+    ``trim_positional``), never with a global window over the rows.
+    """
+    return rows.orderBy(*order, tiebreak)
+
+
 def first_valid(rows: DataFrame, col: str, key: str = "time") -> Column:
     """Scalar subquery: the earliest ``key`` of a row where ``col`` is present."""
     return rows.where(F.col(col).isNotNull()).agg(F.min(key)).scalar()
@@ -214,6 +237,11 @@ def hour_sizes(rows: DataFrame, key: str = "time") -> DataFrame:
     return counts.select(key, F.row_number().over(Window.orderBy(key)).cast("bigint").alias("hour_number"), "readings")
 
 
+def distinct_hours(rows: DataFrame, key: str = "time") -> DataFrame:
+    """The distinct hours in order with their number and row count (``hour_sizes``)."""
+    return hour_sizes(rows, key)
+
+
 def pack_messages(
     rows: DataFrame,
     spec: ReadingSpec = HEALTH,
@@ -257,3 +285,17 @@ def valid_history_rows(rows: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame
     from vitalclean.functions import present_count
 
     return rows.where(F.col("id").isNotNull() & (present_count(spec.fields) >= spec.min_present))
+
+
+def prepare_history(raw: DataFrame, spec: ReadingSpec = HEALTH, max_readings: int | None = None) -> DataFrame:
+    """The whole replay preparation: export text to hourly JSON array messages.
+
+    Types the export, applies the fill rule (failing on a lost required
+    field), keeps rows with a valid hour from the first calories hour on,
+    and packs each hour into one message (or parts of at most about
+    ``max_readings``).
+    """
+    from vitalclean.workspace import materialize
+
+    typed = materialize(replay_input(raw, spec), "history")
+    return pack_messages(replay_rows(typed, spec), spec, max_readings=max_readings)

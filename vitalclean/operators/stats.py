@@ -178,3 +178,18 @@ def widen(long: DataFrame, by: Sequence[str], key: str, names: Sequence[str], va
         for v, suffix in values.items()
     ]
     return long.groupBy(*by).agg(*aggs)
+
+
+def top_values(df: DataFrame, col: str, by: Sequence[str] = (), k: int = 1) -> DataFrame:
+    """The ``k`` most frequent values of ``col`` per group, with their counts.
+
+    Ties go to the smaller value.  The ranking window runs over the
+    (group, value) count table, not over the rows.
+    """
+    by = list(by)
+    counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy(*by).orderBy(F.col("count").desc(), F.col(col).asc_nulls_last()) if by else Window.orderBy(
+        F.col("count").desc(), F.col(col).asc_nulls_last()
+    )
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= int(k))

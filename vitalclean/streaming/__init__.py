@@ -2,6 +2,7 @@
 
 from vitalclean.streaming.runner import (
     HourPartitionedStore,
+    resume_stream,
     run_stream,
     stream_clean_by_hour,
     stream_clean_per_batch,
@@ -10,6 +11,7 @@ from vitalclean.streaming.runner import (
 
 __all__ = [
     "HourPartitionedStore",
+    "resume_stream",
     "run_stream",
     "stream_clean_by_hour",
     "stream_clean_per_batch",

@@ -54,6 +54,24 @@ def run_stream(
     return writer.start()
 
 
+def resume_stream(
+    source: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+):
+    """``run_stream`` that must resume: the checkpoint location is required.
+
+    Started again with the same ``checkpoint``, the query continues after
+    the last committed batch and re-runs an uncommitted one with its old
+    batch id.
+    """
+    if not checkpoint:
+        raise ValueError("a checkpoint location is needed to resume a stream")
+    return run_stream(source, process, checkpoint, trigger, name)
+
+
 def _keep(source: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
     return tuple(c for c in wanted if c in source.columns)
 
