@@ -154,3 +154,54 @@ def test_counts_and_repeats(spark, case):
     assert sorted(zip(rep["first_offset"], rep["last_offset"], rep["copies"])) == sorted(
         zip(grp["min"], grp["max"], grp["count"])
     )
+
+
+def test_clip_and_missing_counts(spark, case):
+    folder, _, rows = case
+    got = tj.clip_counts_by_day(spark, folder).toPandas()
+    want = []
+    for (d,), g in brute.group_rows(rows, ["date"]):
+        for c in brute.IQR:
+            vals = brute._present(g[c])
+            q1, q3 = brute.quartile(vals, 1), brute.quartile(vals, 3)
+            lo = hi = None
+            if q1 is not None:
+                lo, hi = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+            want.append((d, c, len(vals), sum(lo is not None and v < lo for v in vals), sum(hi is not None and v > hi for v in vals)))
+        vals = brute._present(g["bpm"])
+        lo = hi = None
+        if len(vals) >= 2:
+            m = sum(vals) / len(vals)
+            sd = (sum((x - m) ** 2 for x in vals) / (len(vals) - 1)) ** 0.5
+            lo, hi = m - 3 * sd, m + 3 * sd
+        want.append((d, "bpm", len(vals), sum(lo is not None and v < lo for v in vals), sum(hi is not None and v > hi for v in vals)))
+    assert sorted(map(tuple, got[["date", "measure", "present", "clipped_low", "clipped_high"]].values.tolist())) == sorted(want)
+    miss = tj.missing_counts_by_day(spark, folder).toPandas()
+    fields = ["temperature", "calories", "distance", "bpm", "steps", "age", "gender", "bmi", "time"]
+    want_m = []
+    for (d,), g in brute.group_rows(rows, ["date"]):
+        for f in fields:
+            want_m.append((d, f, int(sum(brute._cell(v) is None for v in g[f])), len(g)))
+    assert sorted(map(tuple, miss[["date", "field", "missing", "readings"]].values.tolist())) == sorted(want_m)
+
+
+def test_bmi_reports_and_hourly_counts(spark, case):
+    folder, _, rows = case
+    dom = tj.bmi_domain_by_day(spark, folder).toPandas()
+    present = rows[rows["bmi"].notna()]
+    want = present.groupby(["date", "bmi"]).size()
+    assert sorted((d, b, int(n)) for d, b, n in dom[["date", "bmi", "readings"]].values.tolist()) == sorted(
+        (d, b, int(n)) for (d, b), n in want.items()
+    )
+    mode = tj.bmi_mode_by_day(spark, folder).toPandas()
+    want_mode = []
+    for (d,), g in brute.group_rows(rows, ["date"]):
+        vals = [brute._cell(v) for v in g["bmi"]]
+        want_mode.append((d, brute._mode(vals, "<30"), sum(v is None for v in vals)))
+    assert sorted(map(tuple, mode[["date", "bmi_mode", "missing_bmi"]].values.tolist())) == sorted(want_mode)
+    hourly = tj.reading_counts_by_hour(spark, folder).toPandas()
+    want_h = []
+    for (t,), g in brute.group_rows(rows, ["time"]):
+        want_h.append((_key(t), len(g), g["msg_offset"].nunique(), g["id"].nunique()))
+    got_h = [(_key(t), int(a), int(b), int(c)) for t, a, b, c in hourly[["time", "readings", "messages", "wearers"]].values.tolist()]
+    assert sorted(got_h) == sorted(want_h)
