@@ -82,10 +82,27 @@ def attach(
 
     With no group keys the statistics are one row, attached as a scalar
     subquery that Spark evaluates once, so no join is planned at all.
-    Otherwise the statistics are written out, their row count is checked,
-    and they are broadcast only when that count is within
-    ``max_broadcast_rows``; the big side then streams through a hash join
-    without being shuffled.
+    Otherwise the statistics are written out, their row count is observed
+    during that write, and they are broadcast only when that count is
+    within ``max_broadcast_rows``; the big side then streams through a hash
+    join without being shuffled.
+    """
+    return attach_counted(rows, stats, by, max_broadcast_rows)[0]
+
+
+def attach_counted(
+    rows: DataFrame,
+    stats: DataFrame | Sequence[DataFrame],
+    by: Sequence[str],
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    known_rows: int | None = None,
+) -> tuple[DataFrame, int | None]:
+    """``attach`` that also returns the number of statistics rows.
+
+    ``known_rows`` states a proven row count of ``stats`` (for example a
+    table with one row per group of statistics already counted); the table
+    is then joined lazily, broadcast when within the limit, without being
+    written out first.
     """
     by = list(by)
     frames = [stats] if isinstance(stats, DataFrame) else list(stats)
@@ -96,15 +113,17 @@ def attach(
             packed = frame.select(F.struct(*frame.columns).alias(name)).scalar()
             out = out.withColumn(name, packed)
             out = out.select(*[c for c in out.columns if c != name], *[F.col(name)[c].alias(c) for c in frame.columns])
-        return out
+        return out, 1
     if len(frames) != 1:
         raise ValueError("grouped statistics must be joined into one table first")
-    stats, n = materialize_counted(frames[0], "stats")
-    value_cols = [c for c in stats.columns if c not in by]
-    small = n <= max_broadcast_rows
+    if known_rows is None:
+        table, n = materialize_counted(frames[0], "stats")
+    else:
+        table, n = frames[0], known_rows
+    value_cols = [c for c in table.columns if c not in by]
     keys = [f"_k{i}" for i in range(len(by))]
-    right = stats.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *value_cols)
-    if small:
+    right = table.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *value_cols)
+    if n <= max_broadcast_rows:
         right = F.broadcast(right)
     joined = rows.join(right, key_eq(rows, right, by, keys), "left")
-    return joined.select(*rows.columns, *value_cols)
+    return joined.select(*rows.columns, *value_cols), n
