@@ -19,11 +19,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A topic saved in few large row groups scans as a handful of tasks, and
     JSON parsing is the costly step, so it is worth one small shuffle of the
-    messages to parse them on every core.  A large table already scans as
-    many partitions and is left as it is.
+    messages to parse them on every core.  Two partitions per core even out
+    messages of very different sizes.  A large table already scans as many
+    partitions and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(2 * cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
