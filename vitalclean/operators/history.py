@@ -179,7 +179,8 @@ def replay_rows(
         return rows
     if profile["cutoff"] is None:
         return rows.where(F.lit(False))
-    return rows.where(F.col(spec.time_col) >= F.lit(profile["cutoff"]).cast("timestamp_ntz"))
+    cutoff = F.lit(profile["cutoff"].isoformat(sep=" ")).cast("timestamp_ntz")
+    return rows.where(F.col(spec.time_col) >= cutoff)
 
 
 def project_history(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
