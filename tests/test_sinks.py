@@ -55,3 +55,17 @@ def test_kafka_columns_and_ordered_topic_table(spark):
     back = topic.read(spark).orderBy("msg_offset").collect()
     assert [(r["msg_offset"], bytes(r["value"])) for r in back] == [(0, b"[1]"), (1, b"[2]")]
     assert all(r["msg_key"] is None for r in back)
+
+
+def test_scratch_scope_removes_only_what_it_staged(spark):
+    import os
+
+    from vitalclean.workspace import materialize, scratch_scope
+
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope(spark) as created:
+        inner = materialize(spark.range(4), "inner")
+        assert inner.count() == 4
+    assert len(created) == 1
+    assert not os.path.exists(created[0].replace("file:", ""))
+    assert kept.count() == 3

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from vitalclean.operators.clean import clean_readings
 from vitalclean.operators.ingest import ingest_readings
 from vitalclean.spec import HEALTH, ReadingSpec
-from vitalclean.workspace import materialize
+from vitalclean.workspace import materialize, scratch_scope
 
 HOUR_KEY = "hour_key"
 
@@ -106,8 +106,9 @@ def stream_clean_per_batch(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), f"batch-{batch_id}")
-        store.append(clean_readings(rows, spec, by), batch_id)
+        with scratch_scope(batch.sparkSession):
+            rows = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), f"batch-{batch_id}")
+            store.append(clean_readings(rows, spec, by), batch_id)
 
     return run_stream(source, process, checkpoint, trigger, "clean_per_batch")
 
@@ -210,9 +211,9 @@ def stream_clean_by_hour(
         touched = raw.hours_of(spark, batch_id)
         if not touched:
             return
-        hour_rows = materialize(raw.read(spark, touched), f"hourrows-{batch_id}")
-        cleaned = clean_readings(hour_rows, spec, ["time"])
-        clean.write_hours(cleaned)
+        with scratch_scope(spark):
+            hour_rows = materialize(raw.read(spark, touched), f"hourrows-{batch_id}")
+            clean.write_hours(clean_readings(hour_rows, spec, ["time"]))
         if on_clean is not None:
             on_clean(clean.read(spark, touched), batch_id)
 

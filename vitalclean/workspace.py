@@ -8,9 +8,11 @@ writes into a fresh sub-folder and never deletes anything it did not create.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,30 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return work_path(spark, "tmp", f"{label}-{uuid.uuid4().hex}")
 
 
+_SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("vitalclean_scratch", default=None)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete, on exit, the tables that ``materialize`` writes inside the block.
+
+    For repeated work such as micro-batches, whose staged tables are not
+    needed once the batch's output is written.  Only folders created inside
+    the block are removed.
+    """
+    created: list[str] = []
+    token = _SCOPE.set(created)
+    try:
+        yield created
+    finally:
+        _SCOPE.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a new Parquet table in the work folder and read it back.
 
@@ -66,6 +92,9 @@ def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame,
     """``materialize`` that also returns the row count, observed during the write."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
+    scope = _SCOPE.get()
+    if scope is not None:
+        scope.append(path)
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(obs.get.get("rows", 0))
