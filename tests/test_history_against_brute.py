@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from tests import brute
-from tests.test_topic_against_brute import _compare
 from vitalclean.plans import history_jobs as hj
 
 COLS = ["row_index", *brute.FIELDS, "time"]
