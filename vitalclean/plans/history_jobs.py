@@ -130,3 +130,31 @@ HISTORY_COLUMN_FILL_SQL = " UNION ALL ".join(
     + " AS kept FROM fitness_history"
     for c in h.HISTORY_COLUMNS
 )
+
+_HOUR_ROWS_SQL = f"""
+WITH typed AS ({HISTORY_TYPED_SQL}),
+hours AS (
+  SELECT row_index, id, temperature, date, CAST(trunc(hour) AS INTEGER) AS hour, calories, distance, bpm, steps,
+         age, gender, bmi
+  FROM typed WHERE date IS NOT NULL AND hour IS NOT NULL AND trunc(hour) BETWEEN 0 AND 23
+)
+SELECT *, CAST(date AS TIMESTAMP) + to_hours(hour) AS time FROM hours
+"""
+
+TRIMMED_HISTORY_SQL = f"""
+WITH rows AS ({_HOUR_ROWS_SQL})
+SELECT * FROM rows WHERE time >= (SELECT min(time) FROM rows WHERE calories IS NOT NULL)
+"""
+
+DISTINCT_HISTORY_HOURS_SQL = f"""
+SELECT time, row_number() OVER (ORDER BY time) AS hour_number, readings
+FROM (SELECT time, count(*) AS readings FROM ({TRIMMED_HISTORY_SQL}) GROUP BY time)
+"""
+
+FIRST_CALORIES_HOUR_SQL = f"""
+WITH rows AS ({_HOUR_ROWS_SQL}), first AS (SELECT min(time) AS first_time FROM rows WHERE calories IS NOT NULL)
+SELECT first_time,
+       (SELECT count(DISTINCT time) FROM rows, first f WHERE time < f.first_time) AS hours_before,
+       (SELECT count(*) FROM rows, first f WHERE time < f.first_time) AS rows_before
+FROM first WHERE first_time IS NOT NULL
+"""

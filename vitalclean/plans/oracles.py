@@ -15,4 +15,7 @@ ORACLE_SQL: dict[str, str] = {
     "daily_wearer_activity_from_store": store_jobs.DAILY_WEARER_ACTIVITY_SQL,
     "load_history_typed": history_jobs.HISTORY_TYPED_SQL,
     "history_column_fill": history_jobs.HISTORY_COLUMN_FILL_SQL,
+    "trim_history_leading_hours": history_jobs.TRIMMED_HISTORY_SQL,
+    "distinct_history_hours": history_jobs.DISTINCT_HISTORY_HOURS_SQL,
+    "first_calories_hour": history_jobs.FIRST_CALORIES_HOUR_SQL,
 }
