@@ -76,16 +76,25 @@ def _keep(source: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
     return tuple(c for c in wanted if c in source.columns)
 
 
-def stream_raw_to_store(source: DataFrame, store, checkpoint: str, spec: ReadingSpec = HEALTH, trigger: dict | None = None):
+def stream_raw_to_store(
+    source: DataFrame,
+    store,
+    checkpoint: str,
+    spec: ReadingSpec = HEALTH,
+    trigger: dict | None = None,
+    keep: Sequence[str] = ("msg_offset",),
+):
     """Append typed, validated readings of each micro-batch to ``store``.
 
     ``store.append(df, batch_id)`` must replace an earlier attempt of the
     same batch (``ParquetCollection`` does; a key-based upsert does for
-    databases).
+    databases).  ``keep`` names the message columns carried into each row;
+    offsets are unique per topic partition, so a topic with several
+    partitions should keep ``msg_partition`` too.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.append(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), batch_id)
+        store.append(ingest_readings(batch, spec, _keep(batch, keep)), batch_id)
 
     return run_stream(source, process, checkpoint, trigger, "raw_to_store")
 
@@ -97,6 +106,7 @@ def stream_clean_per_batch(
     spec: ReadingSpec = HEALTH,
     by: Sequence[str] = (),
     trigger: dict | None = None,
+    keep: Sequence[str] = ("msg_offset",),
 ):
     """Clean each micro-batch with statistics of that batch alone, then append it.
 
@@ -107,7 +117,7 @@ def stream_clean_per_batch(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            rows = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), f"batch-{batch_id}")
+            rows = materialize(ingest_readings(batch, spec, _keep(batch, keep)), f"batch-{batch_id}")
             store.append(clean_readings(rows, spec, by), batch_id)
 
     return run_stream(source, process, checkpoint, trigger, "clean_per_batch")
