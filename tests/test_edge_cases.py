@@ -207,3 +207,35 @@ def test_top_values_and_prepare_history(spark):
     assert top == {"d": ("b", 2), "e": ("c", 1)}
     msgs = prepare_history(_history(spark, ["60", "61", "62"])).collect()
     assert sum(r["readings"] for r in msgs) == 10 and len(msgs) == 10
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 1000])
+def test_late_messages_across_offset_blocks(spark, block):
+    from vitalclean.operators.audit import late_messages
+
+    # Made-up message hours, out of order, over two topic partitions.
+    hours = [(0, 0, 5), (0, 1, 3), (0, 2, 7), (0, 3, 4), (0, 4, 9), (0, 5, 1), (0, 6, 8), (1, 3, 2), (1, 4, 6), (1, 9, 1)]
+    df = spark.createDataFrame(
+        [(p, o, dt.datetime(2024, 1, 1, h)) for p, o, h in hours], "msg_partition int, msg_offset long, message_hour timestamp_ntz"
+    )
+    got = {(r["msg_offset"], r["hours_behind"]) for r in late_messages(df, block=block).collect()}
+    want = set()
+    for p, o, h in hours:
+        earlier = [h2 for p2, o2, h2 in hours if p2 == p and o2 < o]
+        if earlier and max(earlier) > h:
+            want.add((o, max(earlier) - h))
+    assert got == want
+
+
+def test_shuffle_join_path_gives_the_same_rows(spark, data_root):
+    import os
+
+    from vitalclean.plans.tables import readings
+
+    rows = readings(spark, os.path.join(data_root, "odd"))
+    cols = [c for c in rows.columns if c != "bmi"]
+    broadcast = clean_readings(rows, HEALTH, ["id"]).select(*cols)
+    shuffled = clean_readings(rows, HEALTH, ["id"], max_broadcast_rows=0).select(*cols)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
