@@ -53,7 +53,7 @@ def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "paylo
 
     The body is parsed once into its own column and the usability check
     refers to that column, so the optimizer keeps a single JSON parse per
-    message instead of inlining it into every reference.
+    message instead of inlining it into every use.
     """
     parsed = df.withColumn(PARSED, F.from_json(F.col(text), spec.wire_schema()))
     arr = F.col(PARSED)
