@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalclean.operators.ingest import message_problem, reject_reason
+from vitalclean.operators.ingest import decode_payload, problem_of_messages, reject_reason
 from vitalclean.spec import HEALTH, ReadingSpec
 
 # Offsets per block in the blocked prefix maximum of ``late_messages``.
@@ -21,8 +21,7 @@ OFFSET_BLOCK = 1 << 16
 
 def quarantined_messages(messages: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
     """Messages that yield no readings, with ``reason`` and the raw ``value`` bytes."""
-    text = F.make_valid_utf8(F.col("value").cast("string"))
-    flagged = messages.withColumn("reason", message_problem(text, spec))
+    flagged = problem_of_messages(decode_payload(messages), spec).drop("payload")
     return flagged.where(F.col("reason").isNotNull())
 
 

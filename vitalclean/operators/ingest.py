@@ -42,12 +42,6 @@ def decode_payload(df: DataFrame, value: str = "value", out: str = "payload") ->
     return df.withColumn(out, F.make_valid_utf8(F.col(value).cast("string")))
 
 
-def readings_array(text: Column, spec: ReadingSpec = HEALTH) -> Column:
-    """Parsed array of reading records, or null when the message is unusable."""
-    arr = F.from_json(text, spec.wire_schema())
-    return F.when(arr.isNotNull() & ~F.exists(arr, lambda r: r.isNull()), arr)
-
-
 def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
     """Add the parsed readings array of each message body.
 
@@ -184,23 +178,30 @@ def reject_reason(spec: ReadingSpec = HEALTH) -> Column:
     )
 
 
-def message_problem(text: Column, spec: ReadingSpec = HEALTH) -> Column:
+def message_problem(text: Column, parsed: Column) -> Column:
     """Why a message body yields no readings, or null when it yields some.
 
-    ``null_value``: no body; ``malformed``: not JSON; ``not_array``: a JSON
-    scalar; ``empty_array``: ``[]``; ``bad_element``: an array holding a
-    non-object element, null included.  A bare ``NaN`` is valid JSON.
+    ``parsed`` is the body parsed once with the reading schema (see
+    ``problem_of_messages``).  ``null_value``: no body; ``malformed``: not
+    JSON; ``not_array``: a JSON scalar; ``empty_array``: ``[]``;
+    ``bad_element``: an array holding a non-object element, null included.
+    A bare ``NaN`` is valid JSON.  The extra parses that tell these apart
+    sit in branches reached only by unusable bodies.
     """
-    records = readings_array(text, spec)
+    usable = parsed.isNotNull() & ~F.exists(parsed, lambda r: r.isNull()) & (F.size(parsed) > 0)
     as_texts = F.from_json(text, "array<string>")
-    as_object = F.from_json(text, "map<string,string>")
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     return (
         F.when(text.isNull(), F.lit("null_value"))
-        .when(F.size(records) > 0, F.lit(None).cast("string"))
-        .when(as_texts.isNotNull() & (F.size(as_texts) == 0), F.lit("empty_array"))
+        .when(usable, F.lit(None).cast("string"))
+        .when(F.size(as_texts) == 0, F.lit("empty_array"))
         .when(as_texts.isNotNull(), F.lit("bad_element"))
-        .when(F.ltrim(text).startswith("{") & as_object.isNotNull(), F.lit(None).cast("string"))
-        .when(wrapped.isNotNull() & (F.size(wrapped) == 1), F.lit("not_array"))
+        .when(F.size(wrapped) == 1, F.lit("not_array"))
         .otherwise(F.lit("malformed"))
     )
+
+
+def problem_of_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
+    """Add ``reason`` (see ``message_problem``), parsing each body once."""
+    parsed = df.withColumn(PARSED, F.from_json(F.col(text), spec.wire_schema()))
+    return parsed.withColumn("reason", message_problem(F.col(text), F.col(PARSED))).drop(PARSED)
