@@ -12,7 +12,8 @@ documents that can have a partner in it:
    pair above the threshold spans two groups.
 3. Within a group, the token union keeps the shingles that two members or
    more hold.  A document's overlap with that union bounds its overlap with
-   every member; documents below the bound aren't compared with any.
+   every member; documents below the bound aren't compared with any.  In
+   large groups they are taken out first, and the others grouped anew.
 4. ``link_members``: what is left is compared exactly, as products of
    document-shingle matrices.  Large groups are dealt into blocks: all blocks
    meet the most central members first, and after that only members outside
@@ -29,7 +30,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalclean.llm.common import fresh_name, read_table
@@ -39,6 +40,8 @@ ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Members of a group that one task compares with each other.
 BLOCK = 400
+# Parts into which even short documents may be dealt.
+FEWEST_PARTS = 24
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -78,6 +81,14 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
     differ in at most ``a (100 - percent) / percent`` shingles, so among one
     part more than that, one part is the same in both.  A set takes part in
     its own band, and in the one below as the larger partner.
+
+    Parts of few shingles would be the same by chance, so a set isn't dealt
+    into more than one part per nine shingles.  From 90 % on this changes
+    nothing and no pair is missed.  At 80 %, sets of over 100 shingles have fewer
+    parts than the guarantee needs, and of these only the ones with four
+    shingles or more count, so that a shared passage alone connects nothing.
+    A pair exactly at the threshold is then missed in about one case in a
+    hundred, and a closer one hardly ever.
     """
     if not len(shingles):
         return np.zeros(0, np.int64)
@@ -85,10 +96,14 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
     band = int(np.searchsorted(first, len(shingles), "right")) - 1
     out = []
     for b in range(max(band - 1, 0), band + 1):
-        parts = (int(first[b + 1]) - 1) * (100 - percent) // percent + 1
+        largest = int(first[b + 1]) - 1
+        enough = largest * (100 - percent) // percent + 1
+        parts = min(enough, max(largest // 9, FEWEST_PARTS))
+        dealt = ((shingles >> np.uint64(11)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, (shingles >> np.uint64(11)) % np.uint64(parts), _mix(shingles))
-        out.append(_mix(sums + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 40))))
+        np.add.at(sums, dealt, _mix(shingles))
+        tokens = _mix(sums + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 40)))
+        out.append(tokens if parts == enough else tokens[np.bincount(dealt, minlength=parts) > 3])
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
@@ -143,9 +158,10 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def similar_groups(sets: DataFrame) -> DataFrame:
     """``row``, ``group`` and ``n_shared`` (part tokens shared with others) of sets that share one."""
+    holders = Window.partitionBy("token")
     used = sets.select("row", F.explode("tokens").alias("token"))
-    shared = used.groupBy("token").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    held = used.join(shared, "token").groupBy("row", "first").agg(F.count(F.lit(1)).alias("n"))
+    used = used.withColumns({"first": F.min("row").over(holders), "last": F.max("row").over(holders)})
+    held = used.where("first < last").groupBy("row", "first").agg(F.count(F.lit(1)).alias("n"))
     held = materialize(held, "shared")
     groups = connected(held.where("row <> first").select(F.col("row").alias("a"), F.col("first").alias("b")))
     counts = held.groupBy("row").agg(F.sum("n").alias("n_shared"))
@@ -231,6 +247,31 @@ def _cells(members: DataFrame, asking: DataFrame) -> DataFrame:
     )
 
 
+def _with_blocks(groups: DataFrame, block: int) -> DataFrame:
+    """Deal the members of each group into ``blocks`` of about ``block`` members."""
+    blocks = F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")
+    placed = groups.join(groups.groupBy("group").agg(blocks), "group").select("row", "group", "n_shared", "blocks")
+    return placed.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+
+
+def _within_bound(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``row`` of the members whose overlap with their group's token union allows for a partner.
+
+    The union holds the shingles of two members or more.
+    """
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, row, text in zip(batch["group"], batch["row"], batch["text"]):
+                own = shingle_set(text, width).view(np.int64)
+                yield pd.DataFrame({"group": group, "row": row, "shingle": own, "size": len(own)})
+
+    held = members.select("group", "row", "text").mapInPandas(shingles, "group long, row long, shingle long, size int")
+    held = held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("group", "shingle")))
+    bound = held.where("holders > 1").groupBy("row", "size").agg(F.count(F.lit(1)).alias("overlap"))
+    return bound.where(100 * F.col("overlap") >= percent * F.col("size")).select("row")
+
+
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """The class of near duplicates of each document.
 
@@ -245,12 +286,13 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, block: i
     sketched = sketches(docs, width, percent)
     full = sketched.where("n_shingles > 0")
     sets = full.groupBy("digest").agg(F.min("row").alias("row"))
-    groups = materialize(similar_groups(full.join(sets.select("row"), "row", "left_semi")), "groups")
-
-    blocks = F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")
-    placed = groups.join(groups.groupBy("group").agg(blocks), "group")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
-    placed = materialize(placed.join(docs.select("row", "text"), "row"), "members")
+    firsts = full.join(sets.select("row"), "row", "left_semi")
+    groups = _with_blocks(materialize(similar_groups(firsts), "groups"), block)
+    crowd = groups.where("blocks > 1").join(docs.select("row", "text").hint("merge"), "row")
+    able = materialize(_within_bound(crowd, width, percent), "able")
+    again = _with_blocks(similar_groups(firsts.join(able, "row", "left_semi")), block)
+    placed = groups.where("blocks = 1").union(again)
+    placed = materialize(placed.join(docs.select("row", "text").hint("merge"), "row"), "members")
     small, large = placed.where("blocks = 1"), placed.where("blocks > 1")
 
     small = small.select(F.col("group").alias("cell"), "row", F.lit(True).alias("asks"), "text")
