@@ -170,7 +170,7 @@ def fit(held: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, le
     return prior, weights / scale
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labels: int = 30_000, max_words: int = 2_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_labels: int = 10_000, max_words: int = 1_000) -> ToxicityModel:
     """Learn from the labelled documents that aren't held out.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document counts as toxic if
