@@ -42,8 +42,19 @@ def decode_payload(df: DataFrame, value: str = "value", out: str = "payload") ->
     return df.withColumn(out, F.make_valid_utf8(F.col(value).cast("string")))
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is one whole JSON value; a bare ``NaN`` counts as a number.
+
+    ``from_json`` stops after the first value and takes single quotes, so the
+    text is set before a marker that only a whole, strict value lets it reach.
+    """
+    framed = F.concat(F.lit('{"_body":'), text, F.lit(',"_body_ended":1}'))
+    ended = F.from_json(framed, "_body_ended int", {"allowSingleQuotes": "false"})["_body_ended"]
+    return F.coalesce(ended == 1, F.lit(False))
+
+
 def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
-    """Add the parsed readings array of each message body.
+    """Add the parsed readings array of each message body; none for text that isn't JSON.
 
     The body is parsed once into its own column and the usability check
     refers to that column, so the optimizer keeps a single JSON parse per
@@ -51,7 +62,7 @@ def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "paylo
     """
     parsed = df.withColumn(PARSED, F.from_json(F.col(text), spec.wire_schema()))
     arr = F.col(PARSED)
-    usable = arr.isNotNull() & ~F.exists(arr, lambda r: r.isNull())
+    usable = arr.isNotNull() & ~F.exists(arr, lambda r: r.isNull()) & is_json(F.col(text))
     return parsed.withColumn(READINGS, F.when(usable, arr)).drop(PARSED)
 
 
@@ -193,6 +204,7 @@ def message_problem(text: Column, parsed: Column) -> Column:
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     return (
         F.when(text.isNull(), F.lit("null_value"))
+        .when(~is_json(text), F.lit("malformed"))
         .when(usable, F.lit(None).cast("string"))
         .when(F.size(as_texts) == 0, F.lit("empty_array"))
         .when(as_texts.isNotNull(), F.lit("bad_element"))

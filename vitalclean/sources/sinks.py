@@ -104,13 +104,16 @@ class ParquetCollection:
     def _batches(self) -> str:
         return f"{self.path}/batches"
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> str:
-        """Write ``df`` as a new batch folder and return its path."""
+    def append(self, df: DataFrame, batch_id: int | str | None = None) -> str:
+        """Write ``df`` as a new batch folder and return its path.
+
+        Streams that share the collection need ids that differ between them.
+        """
         if batch_id is None:
             path = f"{self._batches()}/run={uuid.uuid4().hex}"
             df.write.mode("errorifexists").parquet(path)
         else:
-            path = f"{self._batches()}/batch={int(batch_id):012d}"
+            path = f"{self._batches()}/batch={batch_id}"
             df.write.mode("overwrite").parquet(path)
         return path
 
@@ -138,7 +141,7 @@ class MongoCollection:
     def __init__(self, database: str, collection: str, uri: str | None = None, keys: Sequence[str] = ()):
         self.database, self.collection, self.uri, self.keys = database, collection, uri, tuple(keys)
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, df: DataFrame, batch_id: int | str | None = None) -> None:
         if self.keys:
             replace_mongo(df, self.keys, self.database, self.collection, self.uri)
         else:
@@ -151,7 +154,7 @@ class CassandraTable:
     def __init__(self, keyspace: str, table: str, **options: str):
         self.keyspace, self.table, self.options = keyspace, table, options
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, df: DataFrame, batch_id: int | str | None = None) -> None:
         write_cassandra(df, self.keyspace, self.table, **self.options)
 
 

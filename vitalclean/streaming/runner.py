@@ -19,6 +19,7 @@ of adding rows twice.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -72,6 +73,19 @@ def resume_stream(
     return run_stream(source, process, checkpoint, trigger, name)
 
 
+def stream_number(checkpoint: str) -> int:
+    """A 31-bit number that stays the same for a checkpoint location.
+
+    Batch ids start from 0 under every checkpoint, so a store that several
+    streams write to tells their batches apart by this number.
+    """
+    return int.from_bytes(hashlib.sha256(checkpoint.rstrip("/").encode()).digest()[:4], "big") >> 1
+
+
+def batch_key(checkpoint: str, batch_id: int) -> str:
+    return f"{stream_number(checkpoint)}-{batch_id}"
+
+
 def _keep(source: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
     return tuple(c for c in wanted if c in source.columns)
 
@@ -94,7 +108,7 @@ def stream_raw_to_store(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.append(ingest_readings(batch, spec, _keep(batch, keep)), batch_id)
+        store.append(ingest_readings(batch, spec, _keep(batch, keep)), batch_key(checkpoint, batch_id))
 
     return run_stream(source, process, checkpoint, trigger, "raw_to_store")
 
@@ -118,7 +132,7 @@ def stream_clean_per_batch(
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             rows = materialize(ingest_readings(batch, spec, _keep(batch, keep)), f"batch-{batch_id}")
-            store.append(clean_readings(rows, spec, by), batch_id)
+            store.append(clean_readings(rows, spec, by), batch_key(checkpoint, batch_id))
 
     return run_stream(source, process, checkpoint, trigger, "clean_per_batch")
 
@@ -215,10 +229,11 @@ def stream_clean_by_hour(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw.write_hours(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), batch_id)
+        number = (stream_number(checkpoint) << 32) + batch_id
+        raw.write_hours(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), number)
         if not raw.exists(spark):
             return
-        touched = raw.hours_of(spark, batch_id)
+        touched = raw.hours_of(spark, number)
         if not touched:
             return
         with scratch_scope(spark):
