@@ -32,7 +32,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 CONTAINERS = {"article", "body", "center", "div", "main", "section", "table", "td"}
 # Elements that never hold the article, by tag and by a word of their class, id or role.
 ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
@@ -40,7 +40,7 @@ ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
-}
+}
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:

@@ -44,7 +44,7 @@ LABELERS = {
         r"(?i)\b(?:account|api|called|contact|dear|iban|key|mr|mrs|ms|name|passw(?:or)?d|secret|signed|ssn|token)\W{0,12}(?:is\W{1,4})?$",
         r"(?i)\b(?:figure|file|isbn|model|page|part|section|serial|version)\W{0,4}$",
     ),
-}
+}
 
 
 def found_spans(text: Column, kind: str, pattern: str) -> Column:

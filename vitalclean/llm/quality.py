@@ -18,7 +18,7 @@ from vitalclean.workspace import attach, materialize
 COMMON_WORDS = (
     "the", "of", "and", "to", "in", "is", "der", "die", "und", "von", "zu", "das",
     "de", "la", "le", "et", "les", "que", "el", "los", "en", "a",
-)
+)
 CLASSES = ("lower", "upper", "digit", "punctuation", "symbol", "space", "other")
 SYMBOLS = "[#*$%&|<>]"
 

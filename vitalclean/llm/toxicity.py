@@ -27,7 +27,7 @@ from vitalclean.workspace import materialize
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "abcdefghijklmnopqrstuvwxyz",
-}
+}
 SEPARATORS = " .-_*~'"
 # Log-probabilities of the channel: a look-alike, and a character that stands for no letter.
 SWAPPED, DROPPED = -0.5, -2.5

@@ -22,7 +22,7 @@ STRICT = ("casino", "escorts", "hentai", "porn", "sexcam", "viagra", "warez", "x
 SOFT = (
     "ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "clicks", "crack", "dating", "farm", "free", "hot",
     "jackpot", "loan", "loans", "pharmacy", "pills", "poker", "replica", "sex", "slots", "spam", "track", "win", "x",
-)
+)
 
 SITE_RULES = (
     ("com/", "allow"),
