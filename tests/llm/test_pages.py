@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
+
 from vitalclean.llm import main_text, url_filter, warc
 
 PAGE = """<html><head><title>t</title><script>var a="</p><p>";</script></head><body><nav><a href="/">Home</a></nav>
@@ -31,10 +34,12 @@ def test_url_verdicts(spark):
 
 
 def test_archives_round_trip(spark, tmp_path):
-    rows = [(5, "http://a/ b", "é\r\n\r\nWARC/1.1\r\n"), (2, None, "é\r\n\r\nWARC/1.1\r\n"), (3, "u", None), (None, "v", ""), (5, "w", "z")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rows = [(5, "http://a/ b", "é\r\n\r\nWARC/1.1\r\n"), (2, None, "é\r\n\r\nWARC/1.1\r\n"), (3, "u", None), (None, "v", ""), (5, "w", "z"), (5, "w", "z")]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row long, page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "out"))
     records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out"), with_payload=True)).collect()
     key = lambda x: str(x)
     assert sorted(((r.page_id, bytes(r.payload).decode()) for r in records), key=key) == sorted(((i, h or "") for i, _, h in rows), key=key)
-    assert sorted((str(r.page_id), r.refers_to_page) for r in records if r.record_type == "revisit") == [("5", 2), ("None", 3)]
+    assert sorted((str(r.page_id), r.refers_to_page) for r in records if r.record_type == "revisit") == [("5", 2), ("5", 5), ("None", 3)]
+    digests = {r.page_id: r.payload_digest for r in records}
+    assert digests[3] == base64.b32encode(hashlib.sha1(b"").digest()).decode()

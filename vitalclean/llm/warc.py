@@ -12,13 +12,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import string
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from vitalclean.llm.common import read_table
 from vitalclean.workspace import fresh_path, materialize
@@ -29,51 +29,50 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 16_000_000
 
 
-@F.pandas_udf(StringType())
-def base32(digests: pd.Series) -> pd.Series:
-    return digests.map(lambda d: base64.b32encode(d).decode())
+def base32(sha1: Column) -> Column:
+    """Base32 text of a SHA-1 in hex: every five hex digits are four base32 digits."""
+    groups = [F.lpad(F.conv(F.substring(sha1, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
 
 
-def record_id(page: Column, row: Column) -> Column:
-    """A UUID of its own for each row."""
-    digest = F.md5(F.concat_ws("/", page.cast("string"), row.cast("string")))
-    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+def uuid_of(row: Column) -> Column:
+    """A record id of its own for each value of ``row``."""
+    uuid = F.regexp_replace(F.md5(row.cast("string")), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
 
 
-def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``pages`` with the headers of their records, written out.
+def find_revisits(heads: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """``record_id`` of each record whose payload another one holds, and ``refers_to``, that one's id.
 
     Of payloads that are equal and have at least ``least_bytes`` bytes, the
     one with the smallest ``page_id`` (null ones last, and one of repeated
-    rows) is the original.  A null ``html`` is an empty payload.
+    rows) is the original.
     """
-    payload = F.coalesce("html", F.lit(""))
-    rows = pages.select(
-        F.monotonically_increasing_id().alias("row"),
-        "page_id",
-        "url",
-        payload.alias("payload"),
-        F.octet_length(payload).alias("bytes"),
-        F.unhex(F.sha1(payload.cast("binary"))).alias("sha1"),
-    )
-    rows = materialize(rows, "payloads")
-    order = F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "row")
-    heads = rows.where(F.col("bytes") >= least_bytes).select("row", "page_id", "sha1")
-    firsts = heads.groupBy("sha1").agg(F.min(order).alias("first"))
-    revisits = heads.join(firsts, "sha1").where(F.col("row") != F.col("first.row"))
-    revisits = revisits.select("row", record_id(F.col("first.page_id"), F.col("first.row")).alias("refers_to"))
-    return rows.join(revisits, "row", "left").withColumn("sha1", base32("sha1"))
+    order = F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "record_id")
+    heads = heads.where(F.col("bytes") >= least_bytes)
+    firsts = heads.groupBy("sha1").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = firsts.select("sha1", F.col("first.record_id").alias("refers_to"))
+    return heads.join(firsts, "sha1").where("record_id <> refers_to").select("record_id", "refers_to")
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Write a record for each page (``page_id``, ``url``, ``html``) into new gzip files in ``path``.
+    """Write a record for each page (``row``, ``page_id``, ``url``, ``html``) into new gzip files in ``path``.
 
-    The archives are WARC 1.1.  The page's id goes into the field
+    ``row`` is a value of its own for every row that is the same whenever the
+    pages are read: they are read once for their digests and once to write
+    them, so that payloads are moved only once.  A null ``html`` is an empty
+    payload.  The archives are WARC 1.1.  The page's id goes into the field
     ``X-Page-ID``, which is left out for a null one.  White space in a URL is
     percent-encoded.
     """
-    rows = find_revisits(pages, least_bytes)
+    payload = F.coalesce("html", F.lit(""))
+    pages = pages.select(uuid_of(F.col("row")).alias("record_id"), "page_id", "url", payload.alias("payload"))
+    bytes_, sha1 = F.octet_length("payload"), F.sha1(F.col("payload").cast("binary"))
+    heads = materialize(pages.select("record_id", "page_id", bytes_.alias("bytes"), sha1.alias("sha1")), "heads")
+    revisits = materialize(find_revisits(heads, least_bytes), "revisits")
+    files = max(math.ceil((heads.agg(F.sum("bytes")).first()[0] or 0) / FILE_BYTES), 1)
+    rows = pages.repartition(files, "record_id").join(revisits, "record_id", "left")
+
     fresh = F.col("refers_to").isNull()
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\s\p{Cntrl}]", "%20")
 
@@ -82,30 +81,27 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
-        line("Content-Length", F.col("bytes")),
+        line("Content-Length", bytes_),
         F.lit("\r\n"),
     )
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(fresh, "response").otherwise("revisit")),
-        line("WARC-Record-ID", record_id(F.col("page_id"), F.col("row"))),
+        line("WARC-Record-ID", F.col("record_id")),
         line("WARC-Date", now),
         line("WARC-Target-URI", url),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(sha1))),
         line("WARC-Refers-To", F.col("refers_to")),
         line("WARC-Profile", F.when(~fresh, PROFILE)),
         line("X-Page-ID", F.col("page_id")),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
-        line("Content-Length", F.octet_length(http) + F.when(fresh, F.col("bytes")).otherwise(0)),
+        line("Content-Length", F.octet_length(http) + F.when(fresh, bytes_).otherwise(0)),
         F.lit("\r\n"),
         http,
         F.when(fresh, F.col("payload")).otherwise(""),
     )
-    total = rows.where(fresh).agg(F.sum("bytes")).first()[0] or 0
-    files = max(math.ceil(total / FILE_BYTES), 1)
-    out = rows.repartition(files, "row").select(record.alias("value"))
-    out.write.option("lineSep", END).option("compression", "gzip").text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -163,7 +159,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """All pages written as archives and read back."""
     path = fresh_path(spark, "archives")
-    write_archives(read_table(spark, tables, "pages"), path)
+    row = F.concat_ws("/", "_metadata.file_path", "_metadata.row_index")
+    write_archives(read_table(spark, tables, "pages").select(row.alias("row"), "page_id", "url", "html"), path)
     records = resolve_revisits(materialize(read_archives(spark, path), "records"))
     return records.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to_page").alias("refers_to")
