@@ -115,7 +115,8 @@ def impute_mode(
 
 
 def draw_fills(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), seed: int = 0) -> DataFrame:
-    return df.groupBy(*by).agg(*[seeded_draw(c, by, seed).alias(f"{c}_fill") for c in cols])
+    present = df.select(*by, *cols).distinct()
+    return present.groupBy(*by).agg(*[seeded_draw(c, by, seed).alias(f"{c}_fill") for c in cols])
 
 
 def impute_draw(

@@ -34,9 +34,13 @@ HISTORY_COLUMNS = (
 MIN_FILL = 0.3
 
 
-def read_history_csv(spark, path: str, schema: str | None = None) -> DataFrame:
-    """Read a headed CSV export with every column as text (or a given schema)."""
-    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+def read_history_csv(spark, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
+    """Read a headed CSV export with every column as text (or a given schema).
+
+    ``multiline`` allows line breaks inside quoted text; each file is then
+    read by one task.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", multiline).option("escape", '"')
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -144,7 +144,7 @@ def late_arriving_messages(spark: SparkSession, tables: str) -> DataFrame:
     hours = rows.where(F.col("time").isNotNull()).groupBy("msg_partition", "msg_offset").agg(
         F.max("time").alias("message_hour")
     )
-    return audit.late_messages(hours)
+    return audit.late_messages(materialize(hours, "message-hours"))
 
 
 # --- statistics reports ------------------------------------------------------------
@@ -389,6 +389,10 @@ def upsert_clean_readings(spark: SparkSession, tables: str, store=None) -> DataF
     For each key the reading from the latest-published message wins (then
     the highest offset, then position); it replaces every stored document
     with that key.  Other stored documents are kept as they are.
+    ``store`` is an object with ``replace(df, keys)``, such as
+    ``MongoCollection``, and receives the replacing and new documents alone;
+    by default the merged collection is written to a new folder.  The merged
+    collection is returned.
     """
     from vitalclean.plans.tables import stored
 
@@ -397,17 +401,19 @@ def upsert_clean_readings(spark: SparkSession, tables: str, store=None) -> DataF
     order = F.struct("published_at", "msg_offset", "pos")
     payload = F.struct(*[c for c in source.columns if c not in ("id", "time")])
     latest = source.groupBy("id", "time").agg(F.max_by(payload, order).alias("_r")).select("id", "time", "_r.*")
-    updates = latest.select(
+    latest = latest.select(
         _new_doc_id().alias("doc_id"),
         *[F.col(f) for f in HEALTH.fields],
         "time",
         F.lit("topic").alias("origin"),
     )
+    updates = materialize(latest, "updates")
     current = stored(spark, tables).select(*STORED_COLUMNS).withColumn("origin", F.lit("stored"))
     merged = replace_by_key(current, updates, ["id", "time"]).select(*STORED_COLUMNS, "origin")
-    store = store or ParquetCollection(fresh_path(spark, "upserted"))
-    written = store.append(merged)
-    return spark.read.parquet(written) if written else merged
+    if store is not None:
+        store.replace(updates.select(*STORED_COLUMNS), ["id", "time"])
+        return merged
+    return spark.read.parquet(ParquetCollection(fresh_path(spark, "upserted")).append(merged))
 
 
 def print_readings_console(spark: SparkSession, tables: str, rows: int = 20) -> DataFrame:

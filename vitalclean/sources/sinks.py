@@ -13,11 +13,25 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitalclean.workspace import path_exists
 
 MONGO_FORMAT = "mongodb"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
+def with_instants(df: DataFrame) -> DataFrame:
+    """``df`` with times without a zone taken as UTC, for databases that only store instants."""
+    parts = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+    instants = {
+        c: F.make_timestamp(*[F.date_part(F.lit(p), F.col(c)) for p in parts], F.lit("UTC"))
+        for c, kind in df.dtypes
+        if kind == "timestamp_ntz"
+    }
+    return df.withColumns(instants) if instants else df
+
+
 def mongo_options(database: str, collection: str, uri: str | None = None, **extra: str) -> dict[str, str]:
     opts = {"database": database, "collection": collection}
     if uri:
@@ -28,21 +42,27 @@ def mongo_options(database: str, collection: str, uri: str | None = None, **extr
 
 def write_mongo(df: DataFrame, database: str, collection: str, uri: str | None = None, **extra: str) -> None:
     """Append a batch, one document per row."""
-    df.write.format(MONGO_FORMAT).mode("append").options(**mongo_options(database, collection, uri, **extra)).save()
+    options = mongo_options(database, collection, uri, **extra)
+    with_instants(df).write.format(MONGO_FORMAT).mode("append").options(**options).save()
 
 
 def replace_mongo(df: DataFrame, keys: Sequence[str], database: str, collection: str, uri: str | None = None) -> None:
-    """Replace documents whose ``keys`` match a row, inserting new keys."""
+    """Replace documents whose ``keys`` match a row, inserting new keys.
+
+    The connector replaces one document for each row; where a collection
+    holds several with the same key, the others stay.
+    """
     opts = mongo_options(
         database, collection, uri, operationType="replace", idFieldList=",".join(keys), upsertDocument="true"
     )
-    df.write.format(MONGO_FORMAT).mode("append").options(**opts).save()
+    with_instants(df).write.format(MONGO_FORMAT).mode("append").options(**opts).save()
 
 
 def stream_to_mongo(df: DataFrame, database: str, collection: str, checkpoint: str, uri: str | None = None):
     """Append a stream straight to a collection, resuming from ``checkpoint``."""
     return (
-        df.writeStream.format(MONGO_FORMAT)
+        with_instants(df)
+        .writeStream.format(MONGO_FORMAT)
         .options(**mongo_options(database, collection, uri))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -71,7 +91,8 @@ def cassandra_options(
 
 def write_cassandra(df: DataFrame, keyspace: str, table: str, **options: str) -> None:
     """Append to an existing table; the table is neither created nor altered."""
-    df.write.format(CASSANDRA_FORMAT).mode("append").options(**cassandra_options(keyspace, table, **options)).save()
+    options = cassandra_options(keyspace, table, **options)
+    with_instants(df).write.format(CASSANDRA_FORMAT).mode("append").options(**options).save()
 
 
 def write_console(df: DataFrame, rows: int = 20, truncate: bool = False):
@@ -93,8 +114,7 @@ class ParquetCollection:
 
     ``append`` adds a batch; with ``batch_id`` it overwrites that batch's own
     folder, so a micro-batch replayed after a failure replaces its earlier
-    attempt instead of adding rows twice.  ``replace`` writes a new snapshot
-    in which rows with matching keys replace the stored ones.
+    attempt instead of adding rows twice.
     """
 
     def __init__(self, path: str, options: Mapping[str, str] | None = None):
@@ -124,10 +144,7 @@ class ParquetCollection:
         return reader.parquet(self._batches())
 
     def exists(self, spark) -> bool:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self._batches())
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(spark, self._batches())
 
 
 class MongoCollection:
@@ -147,6 +164,10 @@ class MongoCollection:
         else:
             write_mongo(df, self.database, self.collection, self.uri)
 
+    def replace(self, df: DataFrame, keys: Sequence[str]) -> None:
+        """Write only the rows of ``df``, each in place of the document with its ``keys``."""
+        replace_mongo(df, keys, self.database, self.collection, self.uri)
+
 
 class CassandraTable:
     """An existing Cassandra table as a sink; writes upsert by its primary key."""

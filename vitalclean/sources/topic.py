@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalclean.workspace import path_exists
+
 # Kafka source column -> topic table column.
 KAFKA_COLUMNS = {
     "offset": "msg_offset",
@@ -81,55 +83,70 @@ def topic_payloads(messages: DataFrame) -> DataFrame:
 
 
 def write_kafka(df: DataFrame, servers: str, topic: str, **options: str) -> None:
-    """Publish the ``value`` column (and ``key`` if present) as messages of one topic."""
-    cols = [c for c in ("key", "value") if c in df.columns]
+    """Publish the ``value`` column (``key`` and ``partition`` too, if present) as messages of one topic."""
+    cols = [c for c in ("key", "value", "partition") if c in df.columns]
     writer = df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save()
 
 
-def ordered_messages(df: DataFrame, order: str = "time") -> DataFrame:
-    """Messages as keyless UTF-8 values in one partition sorted by ``order``.
+def ordered_messages(df: DataFrame, order: str = "time", partitions: int = 1) -> DataFrame:
+    """Keyless UTF-8 messages with the topic ``partition`` they go to, each partition's in ``order``.
 
-    A topic partition is an ordered log, so the rows go through one writer
-    task; the input is one row per message (per hour), not per reading.
+    A topic partition is an ordered log, so one task writes it; topics with
+    more ``partitions`` are written by as many tasks.
     """
     return (
-        df.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"), order)
-        .repartition(1)
+        df.select(
+            F.lit(None).cast("binary").alias("key"),
+            F.encode(F.col("value"), "UTF-8").alias("value"),
+            F.pmod(F.xxhash64(order), F.lit(partitions)).cast("int").alias("partition"),
+            order,
+        )
+        .repartition(partitions, "partition")
         .sortWithinPartitions(order)
     )
 
 
 class KafkaTopic:
-    """A Kafka topic to publish hourly messages to, in time order."""
+    """A Kafka topic to publish hourly messages to, in time order within each of its ``partitions``."""
 
-    def __init__(self, servers: str, topic: str, **options: str):
-        self.servers, self.topic, self.options = servers, topic, options
+    def __init__(self, servers: str, topic: str, partitions: int = 1, **options: str):
+        self.servers, self.topic, self.partitions, self.options = servers, topic, partitions, options
 
     def publish(self, df: DataFrame, order: str = "time") -> None:
-        write_kafka(ordered_messages(df, order).select("key", "value"), self.servers, self.topic, **self.options)
+        msgs = ordered_messages(df, order, self.partitions)
+        write_kafka(msgs.select("key", "value", "partition"), self.servers, self.topic, **self.options)
 
 
 class TopicTable:
     """A topic kept as a table on shared storage, with the Kafka column layout.
 
-    Offsets follow ``order``, so reading the table back by offset replays
-    the messages in time order.
+    Offsets follow ``order`` and continue after the stored ones, so reading
+    the table back by offset replays the messages in the order published.
     """
 
     def __init__(self, path: str, topic: str = "vitals-hourly", partition: int = 0):
         self.path, self.topic, self.partition = path, topic, partition
 
     def publish(self, df: DataFrame, order: str = "time") -> None:
-        msgs = ordered_messages(df, order)
-        rows = msgs.select(
-            (F.row_number().over(Window.orderBy(order)) - 1).cast("bigint").alias("msg_offset"),
+        """Add messages; only the counts per value of ``order`` are numbered in one task, not the messages."""
+        spark, start = df.sparkSession, 0
+        if path_exists(spark, self.path):
+            last = self.read(spark).where(F.col("msg_partition") == self.partition).agg(F.max("msg_offset")).first()[0]
+            start = 0 if last is None else last + 1
+        earlier = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+        firsts = df.groupBy(F.col(order).alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+        firsts = firsts.select("_at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
+        place = F.row_number().over(Window.partitionBy(order).orderBy("value")) - 1
+        placed = df.select(order, "value", place.alias("_place")).join(firsts, F.col(order).eqNullSafe(F.col("_at")))
+        rows = placed.select(
+            (F.lit(start) + F.col("_first") + F.col("_place")).cast("bigint").alias("msg_offset"),
             F.lit(self.partition).cast("int").alias("msg_partition"),
             F.lit(self.topic).alias("topic"),
-            F.col("key").alias("msg_key"),
-            "value",
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.encode(F.col("value"), "UTF-8").alias("value"),
             F.current_timestamp().alias("published_at"),
             F.lit(0).alias("ts_type"),
         )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from vitalclean.operators.clean import clean_readings
 from vitalclean.operators.ingest import ingest_readings
 from vitalclean.spec import HEALTH, ReadingSpec
-from vitalclean.workspace import materialize, scratch_scope
+from vitalclean.workspace import materialize, path_exists, scratch_scope
 
 HOUR_KEY = "hour_key"
 
@@ -193,10 +193,7 @@ class HourPartitionedStore:
         return [r[0] for r in keys.collect()]
 
     def exists(self, spark) -> bool:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(spark, self.path)
 
 
 READING_DDL = (

@@ -54,6 +54,11 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return work_path(spark, "tmp", f"{label}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 _SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("vitalclean_scratch", default=None)
 
 
