@@ -141,6 +141,9 @@ def test_counts_and_repeats(spark, case):
     dup = rows.groupby(["id", "date", "hour"]).filter(lambda x: len(x) > 1)
     assert len(keys) == dup.groupby(["id", "date", "hour"]).ngroups
     assert keys["readings"].sum() == len(dup)
+    fields = ["temperature", "calories", "distance", "bpm", "steps", "age", "gender", "bmi"]
+    agree = dup.groupby(["id", "date", "hour"]).apply(lambda x: len(x[fields].drop_duplicates()) == 1)
+    assert keys["identical"].sum() == agree.sum()
     late = tj.late_arriving_messages(spark, folder).toPandas()
     want_late = brute.late_messages(rows, msgs)
     assert sorted(late["msg_offset"]) == sorted(want_late["msg_offset"])

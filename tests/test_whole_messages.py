@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from vitalclean.operators.ingest import ingest_readings, problem_of_messages
+from vitalclean.operators.audit import repeated_keys
+from vitalclean.operators.clean import clean_readings
+from vitalclean.operators.ingest import ingest_readings, parse_readings, problem_of_messages
 from vitalclean.sources.sinks import ParquetCollection
 from vitalclean.sources.topic import TOPIC_SCHEMA, read_topic_stream
-from vitalclean.streaming import stream_raw_to_store
+from vitalclean.streaming import HourPartitionedStore, stream_clean_by_hour, stream_raw_to_store
+from vitalclean.streaming.runner import CLEAN_DDL
 
 # Made-up readings for the tests.
 READING = '{"id":"w1","temperature":1.5,"date":"2026-03-02","hour":3,"calories":80,"bpm":70,"steps":12}'
@@ -29,6 +32,49 @@ def test_broken_text_gives_no_readings_and_is_listed(spark, body):
     assert [r.reason for r in problem_of_messages(texts).orderBy("msg_offset").collect()] == ["malformed", None]
 
 
+@pytest.mark.parametrize(
+    "spelled, text",
+    [
+        ("NaN", None),
+        ('"NaN"', None),
+        ('""', None),
+        (r'"\"NaN\""', '"NaN"'),
+        (r'"\u0022NaN\u0022"', '"NaN"'),
+        (r'"a \"NaN\""', 'a "NaN"'),
+        (r'"\"NaN\" b"', '"NaN" b'),
+    ],
+)
+def test_only_a_bare_nan_is_a_gap_where_a_text_holds_quotes(spark, spelled, text):
+    found = messages(spark, ["[" + READING[:-1] + f',"bmi":{spelled}' + "}]"])
+    assert [r.bmi for r in parse_readings(found).collect()] == [text]
+    assert [r.bmi for r in ingest_readings(found).collect()] == [text]
+
+
+def test_repeated_keys_tell_a_gap_from_its_neighbour(spark):
+    rows = [("a", 1, "x", None), ("a", 1, None, "x"), ("b", 1, None, "x"), ("b", 2, None, "x"), ("c", 1, "x", "x")]
+    found = repeated_keys(spark.createDataFrame(rows, "k string, msg_offset int, u string, v string"), ["k"], ["u", "v"])
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 2, 1, False), ("b", 2, 2, True)]
+
+
+def test_late_readings_rewrite_their_hour_alone(spark, tmp_path):
+    landing, clean = str(tmp_path / "landing"), str(tmp_path / "clean")
+    late, other = READING.replace('"bpm":70', '"bpm":NaN'), READING.replace('"hour":3', '"hour":4')
+    untimed = READING.replace('"hour":3', '"hour":24')
+    steps = [[f"[{READING},{other}]"], ["junk"], [f"[{late},{untimed}]"]]
+    everything = messages(spark, [b for step in steps for b in step])
+    kept = []
+    for i in range(len(steps)):
+        everything.where(F.col("msg_offset") == i).write.mode("append").parquet(landing)
+        source = read_topic_stream(spark, landing)
+        paths = (str(tmp_path / "raw"), clean, str(tmp_path / "checkpoint"))
+        stream_clean_by_hour(source, *paths, trigger={"availableNow": True}).awaitTermination()
+        kept.append({p.name for p in (tmp_path / "clean" / "hour_key=h2026030204").glob("*.parquet")})
+    assert kept[0] and kept[0] == kept[2]
+    expected = clean_readings(ingest_readings(everything), by=["time"])
+    stored = HourPartitionedStore(clean, CLEAN_DDL).read(spark).select(*expected.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_streams_with_own_checkpoints_share_a_store(spark, tmp_path):
     messages(spark, [f"[{READING},{READING}]"]).write.parquet(str(tmp_path / "landing"))
     store = ParquetCollection(str(tmp_path / "store"))

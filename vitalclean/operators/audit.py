@@ -41,29 +41,38 @@ def missing_counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str]) ->
     return long.select(*by, "field", F.col("missing").cast("bigint").alias("missing"), "readings")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], values: Sequence[str], source: str = "msg_offset") -> DataFrame:
+def repeated_keys(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], source: str | None = "msg_offset"
+) -> DataFrame:
     """Keys held by more than one row: rows, distinct sources, and whether all rows agree.
 
-    Two-level aggregation: first per (key, source), then per key, so every
-    step combines map-side.  Rows agree when the smallest and the largest
-    value tuple are equal, nulls equal.
+    Rows agree when all ``values`` are equal, nulls equal.  They are compared
+    by two 64-bit hashes, so every step is a hash aggregation that combines
+    map-side, and no row is sorted or carries its values through a shuffle.
+    With ``source`` None there is no ``messages`` column and one step less.
     """
     keys = list(keys)
-    tup = F.struct(*values)
-    per_source = rows.groupBy(*keys, source).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(tup).alias("_lo"), F.max(tup).alias("_hi")
-    )
-    per_key = per_source.groupBy(*keys).agg(
-        F.sum("_n").alias("readings"),
-        F.count(F.lit(1)).alias("messages"),
-        F.min("_lo").alias("_lo"),
-        F.max("_hi").alias("_hi"),
+    parts = [c for v in values for c in (F.col(v).isNull(), F.col(v))]
+    hashed = rows.select(
+        *keys,
+        *([source] if source else []),
+        *[F.xxhash64(F.lit(seed), *parts).alias(f"_h{seed}") for seed in (0, 1)],
     )
-    return per_key.where(F.col("readings") > 1).select(
+    ends = [(f"{end}{seed}", f"_h{seed}", pick) for seed in (0, 1) for end, pick in (("_lo", F.min), ("_hi", F.max))]
+    counted = [F.count(F.lit(1)).alias("readings"), *[pick(h).alias(name) for name, h, pick in ends]]
+    if source:
+        per_source = hashed.groupBy(*keys, source).agg(*counted)
+        counted = [
+            F.sum("readings").alias("readings"),
+            F.count(F.lit(1)).alias("messages"),
+            *[pick(name).alias(name) for name, _, pick in ends],
+        ]
+        hashed = per_source
+    return hashed.groupBy(*keys).agg(*counted).where(F.col("readings") > 1).select(
         *keys,
-        F.col("readings").cast("bigint"),
-        F.col("messages").cast("bigint"),
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+        "readings",
+        *(["messages"] if source else []),
+        ((F.col("_lo0") == F.col("_hi0")) & (F.col("_lo1") == F.col("_hi1"))).alias("identical"),
     )
 
 

@@ -27,7 +27,7 @@ from vitalclean.operators.stats import (
     widen,
 )
 from vitalclean.spec import HEALTH, ReadingSpec
-from vitalclean.workspace import MAX_BROADCAST_ROWS, attach, attach_counted
+from vitalclean.workspace import MAX_BROADCAST_ROWS, attach, attach_measured
 
 
 def iqr_bounds(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = 3.0, rel_error: float = 0.0) -> DataFrame:
@@ -284,7 +284,7 @@ def clean_readings(
     by = list(by)
     cols = df.columns
     stats = first_round_stats(df, spec, by, rel_error, seed, count_missing)
-    joined, groups = attach_counted(df, stats, by, max_broadcast_rows)
+    joined, small = attach_measured(df, stats, by, max_broadcast_rows)
     clipped = joined.withColumns(
         {**_apply_clip(joined, spec.iqr_cols, True), **_apply_clip(joined, spec.sigma_cols, False)}
     )
@@ -293,8 +293,8 @@ def clean_readings(
     means = column_means(clipped, spec.mean_cols, by, spec.mean_default).withColumnsRenamed(
         {c: f"{c}_mean" for c in spec.mean_cols}
     )
-    # One row per group of the counted first-round table: its size is known.
-    filled, _ = attach_counted(clipped, means, by, max_broadcast_rows, known_rows=groups)
+    # One row per group, narrower than the measured first-round table.
+    filled, _ = attach_measured(clipped, means, by, max_broadcast_rows, known_small=small)
     fills = {c: F.coalesce(F.col(c).cast("double"), F.col(f"{c}_mean")) for c in spec.mean_cols}
     fills.update({c: F.coalesce(F.col(c), F.col(f"{c}_fill"), F.lit(d)) for c, d in spec.mode_defaults})
     fills.update({c: F.coalesce(F.col(c), F.col(f"{c}_fill")) for c in spec.draw_cols})

@@ -8,8 +8,8 @@ so they are valid on both batch and streaming DataFrames:
    text; a lone object counts as a one-element array, and a message with a
    non-object element yields nothing.
 3. ``explode_readings``: one row per element with its 0-based position.
-4. ``normalize_missing``: gap spellings (empty, ``NaN``, quoted ``"NaN"``)
-   become null.
+4. ``normalize_missing``: gap spellings (empty text, the text ``NaN`` and a
+   bare NaN) become null; a text that holds NaN in quotes of its own stays.
 5. ``cast_readings``: numbers to finite doubles, ``steps`` to an integer
    truncated toward zero, ``date`` from ``yyyy-MM-dd`` only.
 6. ``drop_sparse_rows`` and ``require_keys``: validation.
@@ -35,6 +35,10 @@ from vitalclean.spec import HEALTH, ReadingSpec
 
 READINGS = "_readings"
 PARSED = "_parsed"
+# The JSON reader renders a bare NaN in a text field as NaN in quotes. A text
+# that really ends so carries this noncharacter, which no text exchanges,
+# while it is parsed.
+QUOTE_MARK = "\ufdd0"
 
 
 def decode_payload(df: DataFrame, value: str = "value", out: str = "payload") -> DataFrame:
@@ -53,14 +57,26 @@ def is_json(text: Column) -> Column:
     return F.coalesce(ended == 1, F.lit(False))
 
 
+def mark_quoted_nan(text: Column) -> Column:
+    """JSON text whose strings that end in a quoted NaN end in ``QUOTE_MARK``."""
+    marked = F.regexp_replace(text, r'NaN(\\(?:"|u0022))"', f'NaN$1{QUOTE_MARK}"')
+    return F.when(text.contains("NaN\\"), marked).otherwise(text)
+
+
+def unmark_quoted_nan(value: Column) -> Column:
+    """A parsed text as it was before ``mark_quoted_nan``."""
+    return F.replace(value, F.lit(f'NaN"{QUOTE_MARK}'), F.lit('NaN"'))
+
+
 def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
     """Add the parsed readings array of each message body; none for text that isn't JSON.
 
     The body is parsed once into its own column and the usability check
     refers to that column, so the optimizer keeps a single JSON parse per
-    message instead of inlining it into every use.
+    message instead of inlining it into every use.  Texts in it still carry
+    the marks of ``mark_quoted_nan``.
     """
-    parsed = df.withColumn(PARSED, F.from_json(F.col(text), spec.wire_schema()))
+    parsed = df.withColumn(PARSED, F.from_json(mark_quoted_nan(F.col(text)), spec.wire_schema()))
     arr = F.col(PARSED)
     usable = arr.isNotNull() & ~F.exists(arr, lambda r: r.isNull()) & is_json(F.col(text))
     return parsed.withColumn(READINGS, F.when(usable, arr)).drop(PARSED)
@@ -120,7 +136,8 @@ def parse_readings(messages: DataFrame, spec: ReadingSpec = HEALTH, keep: Sequen
     """Text rows of every reading, with gap spellings as null; nothing dropped."""
     df = parse_messages(decode_payload(messages), spec)
     df = explode_readings(df, spec, keep)
-    return normalize_missing(df, spec.fields, spec.missing_tokens)
+    df = normalize_missing(df, spec.fields, spec.missing_tokens)
+    return df.withColumns({f: unmark_quoted_nan(F.col(f)) for f in spec.fields})
 
 
 def typed_readings(parsed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
@@ -150,7 +167,7 @@ def _typed_element(r: Column, i: Column, spec: ReadingSpec) -> Column:
         elif t == "date":
             v = strict_date(raw)
         else:
-            v = raw
+            v = unmark_quoted_nan(raw)
         vals.append(v.alias(f))
     return F.struct(i.alias("pos"), *vals)
 

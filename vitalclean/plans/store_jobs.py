@@ -32,7 +32,7 @@ def repeated_stored_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Wearer-hours held by more than one document, and whether the copies agree."""
     docs = stored(spark, tables).where(F.col("time").isNotNull())
     values = [c for c in CONTENT if c not in ("id", "time")]
-    out = repeated_keys(docs, ["id", "time"], values, source="doc_id")
+    out = repeated_keys(docs, ["id", "time"], values, source=None)
     return out.select("id", "time", F.col("readings").alias("docs"), "identical")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from vitalclean.operators.clean import clean_readings
 from vitalclean.operators.ingest import ingest_readings
 from vitalclean.spec import HEALTH, ReadingSpec
-from vitalclean.workspace import materialize, path_exists, scratch_scope
+from vitalclean.workspace import materialize, scratch_scope
 
 HOUR_KEY = "hour_key"
 
@@ -147,7 +147,8 @@ class HourPartitionedStore:
 
     ``write_hours`` overwrites exactly the hour partitions present in the
     given rows (dynamic partition overwrite), which makes rewriting a
-    recomputed hour atomic per partition and idempotent.
+    recomputed hour atomic per partition and idempotent.  Rows are brought
+    together by hour first, large hours split, so an hour is few files.
     """
 
     def __init__(self, path: str, schema: str, extra_partition: str | None = None):
@@ -168,33 +169,24 @@ class HourPartitionedStore:
             out = out.withColumn(self.extra_partition, F.lit(int(extra_value)).cast("bigint"))
             cols.append(self.extra_partition)
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", HOUR_KEY)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
             .parquet(self.path)
         )
 
     def read(self, spark, hours: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the listed hour partitions.
+        """All rows, or those of the listed hour partitions, which must exist.
 
-        Filtering on the partition column prunes whole folders, so only the
-        requested hours are read.
+        Only the folders of the requested hours are listed and read, however
+        many hours the store holds.
         """
-        df = spark.read.schema(self._read_schema()).parquet(self.path)
-        if hours is not None:
-            df = df.where(F.col(HOUR_KEY).isin(*hours))
+        paths = [self.path] if hours is None else [f"{self.path}/{HOUR_KEY}={h}" for h in hours]
+        df = spark.read.schema(self._read_schema()).option("basePath", self.path).parquet(*paths)
         drop = [HOUR_KEY] + ([self.extra_partition] if self.extra_partition else [])
         return df.drop(*drop)
 
-    def hours_of(self, spark, value: int) -> list[str]:
-        """Hour partitions holding rows of one ``extra_partition`` value (a batch)."""
-        df = spark.read.schema(self._read_schema()).parquet(self.path)
-        keys = df.where(F.col(self.extra_partition) == F.lit(int(value))).select(HOUR_KEY).distinct()
-        return [r[0] for r in keys.collect()]
-
-    def exists(self, spark) -> bool:
-        return path_exists(spark, self.path)
-
 
 READING_DDL = (
     "msg_offset bigint, pos int, id string, temperature double, date date, hour double, calories double, "
@@ -214,12 +206,12 @@ def stream_clean_by_hour(
 ):
     """Clean readings with statistics of their event hour as messages arrive.
 
-    Per batch: ingest; store the readings by (hour, batch); list the hours
-    the batch touched (partition names, one per event hour); read every
-    stored reading of those hours; clean them per hour; overwrite those
-    hours in the clean store.  ``on_clean`` (for
-    example an upsert into a document store keyed by offset and position)
-    receives the rewritten rows.
+    Per batch: ingest; list the event hours of its readings; store them by
+    (hour, batch); read every stored reading of those hours; clean them per
+    hour; overwrite those hours in the clean store.  A batch costs what the
+    hours it touches hold; readings without a time count as one hour.
+    ``on_clean`` (for example an upsert into a document store keyed by offset
+    and position) receives the rewritten rows.
     """
     raw = HourPartitionedStore(raw_path, READING_DDL, extra_partition="batch")
     clean = HourPartitionedStore(clean_path, CLEAN_DDL)
@@ -227,13 +219,12 @@ def stream_clean_by_hour(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         number = (stream_number(checkpoint) << 32) + batch_id
-        raw.write_hours(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), number)
-        if not raw.exists(spark):
-            return
-        touched = raw.hours_of(spark, number)
-        if not touched:
-            return
         with scratch_scope(spark):
+            arrived = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), f"arrived-{batch_id}")
+            touched = [r[0] for r in arrived.select(hour_key()).distinct().collect()]
+            if not touched:
+                return
+            raw.write_hours(arrived, number)
             hour_rows = materialize(raw.read(spark, touched), f"hourrows-{batch_id}")
             clean.write_hours(clean_readings(hour_rows, spec, ["time"]))
         if on_clean is not None:

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from vitalclean.functions import key_eq
 
-# Statistics tables with at most this many rows are broadcast to the join;
-# larger ones (for example one row per wearer) go through a shuffle join,
-# where adaptive execution splits skewed keys.
+# Statistics tables within both limits are broadcast to the join; larger ones
+# (for example one row per wearer, or long label texts) go through a shuffle
+# join, where adaptive execution splits skewed keys.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -95,15 +96,25 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
     """``materialize`` that also returns the row count, observed during the write."""
+    return materialize_measured(df, label)[:2]
+
+
+def materialize_measured(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int, int]:
+    """``materialize`` with the row count and the bytes of the rows: their texts, and 8 for each column."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
     scope = _SCOPE.get()
     if scope is not None:
         scope.append(path)
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(obs.get.get("rows", 0))
-    return spark.read.schema(df.schema).parquet(path), rows
+    width = F.lit(8 * len(df.columns)).cast("bigint")
+    for name, kind in df.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    measures = [F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes")]
+    df.observe(obs, *measures).write.mode("errorifexists").parquet(path)
+    found = obs.get
+    return spark.read.schema(df.schema).parquet(path), int(found.get("rows") or 0), int(found.get("bytes") or 0)
 
 
 def attach(
@@ -116,27 +127,26 @@ def attach(
 
     With no group keys the statistics are one row, attached as a scalar
     subquery that Spark evaluates once, so no join is planned at all.
-    Otherwise the statistics are written out, their row count is observed
-    during that write, and they are broadcast only when that count is
-    within ``max_broadcast_rows``; the big side then streams through a hash
-    join without being shuffled.
+    Otherwise the statistics are written out, their rows and bytes are
+    observed during that write, and they are broadcast only when within
+    ``max_broadcast_rows`` and ``MAX_BROADCAST_BYTES``; the big side then
+    streams through a hash join without being shuffled.
     """
-    return attach_counted(rows, stats, by, max_broadcast_rows)[0]
+    return attach_measured(rows, stats, by, max_broadcast_rows)[0]
 
 
-def attach_counted(
+def attach_measured(
     rows: DataFrame,
     stats: DataFrame | Sequence[DataFrame],
     by: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    known_rows: int | None = None,
-) -> tuple[DataFrame, int | None]:
-    """``attach`` that also returns the number of statistics rows.
-
-    ``known_rows`` states a proven row count of ``stats`` (for example a
-    table with one row per group of statistics already counted); the table
-    is then joined lazily, broadcast when within the limit, without being
-    written out first.
+    known_small: bool | None = None,
+) -> tuple[DataFrame, bool]:
+    """``attach`` that also returns whether the statistics are within the limits.
+
+    ``known_small`` states that outcome where it is proven (for example for
+    a narrower table with one row per group of statistics already measured);
+    the table is then joined lazily, without being written out first.
     """
     by = list(by)
     frames = [stats] if isinstance(stats, DataFrame) else list(stats)
@@ -147,17 +157,17 @@ def attach_counted(
             packed = frame.select(F.struct(*frame.columns).alias(name)).scalar()
             out = out.withColumn(name, packed)
             out = out.select(*[c for c in out.columns if c != name], *[F.col(name)[c].alias(c) for c in frame.columns])
-        return out, 1
+        return out, True
     if len(frames) != 1:
         raise ValueError("grouped statistics must be joined into one table first")
-    if known_rows is None:
-        table, n = materialize_counted(frames[0], "stats")
-    else:
-        table, n = frames[0], known_rows
+    table, small = frames[0], known_small
+    if small is None:
+        table, n, size = materialize_measured(table, "stats")
+        small = n <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES
     value_cols = [c for c in table.columns if c not in by]
     keys = [f"_k{i}" for i in range(len(by))]
     right = table.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *value_cols)
-    if n <= max_broadcast_rows:
+    if small:
         right = F.broadcast(right)
     joined = rows.join(right, key_eq(rows, right, by, keys), "left")
-    return joined.select(*rows.columns, *value_cols), n
+    return joined.select(*rows.columns, *value_cols), small
