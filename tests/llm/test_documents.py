@@ -126,6 +126,22 @@ def test_quality_counts(docs):
         assert got.base_failed == (len(words) < 50 or 2 * len(again) > len(words))
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    rng = random.Random(5)
+    rare = ["".join(rng.choices("etaonirsh", k=rng.randint(2, 8))) for _ in range(500)]
+
+    def prose(n, common=0.13):
+        return " ".join(rng.choice(["the", "of", "and", "to", "in"]) if rng.random() < common else rng.choice(rare) for _ in range(n))
+
+    rows = [(i, prose(rng.randint(150, 600)), "en") for i in range(200)]
+    rows += [(i, prose(400, common=0), "en") for i in range(200, 215)]
+    # A language without any of the common words, and one of its texts that quotes a few.
+    rows += [(i, prose(300, common=0.01 * (i == 300)), "fi") for i in range(300, 310)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(200, 215))
+
+
 def test_personal_data(spark):
     text = "é me.x+y@ex-a.org, 10.0.0.1 or 10.0.0.999; +1 (555) 555-0100 4111 1111 1111 1111 4111111111111112"
     rows = personal_data.find_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))

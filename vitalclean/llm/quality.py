@@ -2,8 +2,9 @@
 
 A document's characters by class and its common words form two histograms.
 Each is compared with that of all documents in the same language that pass
-the simple rules, by the Jensen-Shannon distance.  Documents too short for a
-histogram aren't judged by it.
+the simple rules, by the Jensen-Shannon distance.  How far common words may be
+off is learned from the distances of these documents.  Documents too short for
+a histogram aren't judged by it.
 """
 
 from __future__ import annotations
@@ -115,10 +116,25 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
 
+def word_limits(rows: DataFrame, spreads: float, least: float) -> DataFrame:
+    """``lang`` and ``word_limit``: the upper quartile of ``word_distance`` plus ``spreads`` interquartile ranges.
+
+    Quartiles hardly move with the share of odd texts, which would widen a
+    standard deviation until it covers them.  No limit is below ``least``, so
+    that languages whose texts are all alike, or hold no common words, keep
+    texts that are a little different.
+    """
+    # Rounded, so that a group's quartiles need at most 1,001 counts.
+    low, high = (F.percentile(F.round("word_distance", 3), F.lit(q)) for q in (0.25, 0.75))
+    limit = F.greatest(high + spreads * (high - low), F.lit(least))
+    return rows.groupBy("lang").agg(F.coalesce(limit, F.lit(least)).alias("word_limit"))
+
+
 def judge_quality(
     docs: DataFrame,
     furthest_chars: float = 0.25,
-    furthest_words: float = 0.5,
+    word_spreads: float = 3.0,
+    least_word_limit: float = 0.2,
     least_chars: int = 200,
     least_words: int = 100,
 ) -> DataFrame:
@@ -129,7 +145,8 @@ def judge_quality(
     that occur twice or more.  ``base_failed`` is true below 50 words, or if
     over half of the words are in such windows.  ``kept`` is false then, or
     if a distance is over its limit; a distance of a text with fewer than
-    ``least_chars`` characters or ``least_words`` words isn't judged.  A null
+    ``least_chars`` characters or ``least_words`` words isn't judged.  The limit
+    of common words is that of ``word_limits`` for the language.  A null
     text has no words; documents with a null language form one of their own.
     """
     rows = text_measures(docs)
@@ -142,11 +159,13 @@ def judge_quality(
     rows = attach(rows, usual, ["lang"])
     rows = rows.withColumn("char_distance", distance(F.col("chars"), F.col("usual_chars")))
     rows = rows.withColumn("word_distance", distance(F.col("common"), F.col("usual_common")))
+    judged = ~F.col("base_failed") & (F.col("n_words") >= least_words)
+    rows = attach(rows, word_limits(rows.where(judged), word_spreads, least_word_limit), ["lang"])
     n_chars = F.aggregate("chars", F.lit(0).cast("long"), lambda s, x: s + x)
     strange = (n_chars >= least_chars) & (F.col("char_distance") > furthest_chars)
-    strange = strange | (F.col("n_words") >= least_words) & (F.col("word_distance") > furthest_words)
+    strange = strange | (F.col("n_words") >= least_words) & (F.col("word_distance") > F.col("word_limit"))
     return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop(
-        "chars", "common", "usual_chars", "usual_common"
+        "chars", "common", "usual_chars", "usual_common", "word_limit"
     )
 
 
