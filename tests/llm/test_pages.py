@@ -21,6 +21,15 @@ def test_main_text(spark):
     assert (texts[3], texts[4]) == ("", "plain")
 
 
+def test_sections_keep_the_rest_of_their_article():
+    parts = f"<h1>Title</h1><p>Intro.</p><section class='w-1/2'><p>{'Long text. ' * 30}</p></section><p>End.</p>"
+    want = ["Title", "Intro.", ("Long text. " * 30).strip(), "End."]
+    for around in ("<article>{}</article>", "<main><div>{}</div></main>", "<div class='post'>{}</div>"):
+        page = f"<body><p>Site</p><div>{around.format(parts)}</div></body>"
+        container = main_text.best_container(list(main_text.page_blocks(page)))
+        assert main_text.main_text(page, container).split("\n") == want
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://Sub.Example.com/en/1?q#x", "https://www.example.com/en/", "http://b.net/es/x", "http://b.net",

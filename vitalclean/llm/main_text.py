@@ -96,7 +96,7 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             beside = beside or bool(named) and tag != "body" and not ASIDE_WORDS.isdisjoint(WORD.findall(named))
             container = tag in CONTAINERS
             if container:
-                path.append(f"{path[-1]}/{tag}" + (f".{re.sub('[0-9]+', '#', '.'.join(named.split()))}" if named else ""))
+                path.append(f"{path[-1]}/{tag}" + (f".{re.sub('[0-9/]+', '#', '.'.join(named.split()))}" if named else ""))
             stack.append((tag, beside, container))
             aside += beside
     if not aside:
@@ -111,13 +111,28 @@ def raw_end(html: str, tag: str, at: int) -> int:
     return m.start() if m else len(html)
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:
-    """Path and score of the container with the most text; half of a container's text counts for the one around it."""
+def best_container(blocks: list[tuple[str, str, int]]) -> str:
+    """Path of the article around the container with the most text, where half of it counts for the one around it."""
     scores: defaultdict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
         scores[path] += 2 * max(len(text) - 2 * linked, 0)
         scores[path.rpartition("/")[0]] += max(len(text) - 2 * linked, 0)
-    return max(((p, s) for p, s in scores.items() if s), key=lambda x: (x[1], x[0]), default=("", 0))
+    best = max(((s, p) for p, s in scores.items() if s), default=(0, ""))[1]
+    return whole_article(best, {path for path, text, linked in blocks if len(text) > 2 * linked})
+
+
+def whole_article(path: str, with_text: set[str]) -> str:
+    """The outermost ``article`` or ``main`` around a container, so that titles and texts beside its sections count.
+
+    Where there is none, the nearest container within the body that has text
+    of its own (is among ``with_text``) beside the given one, or else that one.
+    """
+    steps = path.split("/")
+    around = ["/".join(steps[:i]) for i in range(2, len(steps) + 1)]
+    tags = [step.partition(".")[0] for step in steps[1:]]
+    outermost = next((p for p, tag in zip(around, tags) if tag in ("article", "main")), None)
+    beside = (p for p, tag in zip(around[-2::-1], tags[-2::-1]) if tag != "body" and p in with_text)
+    return outermost or next(beside, path)
 
 
 def inside(path: str, container: str) -> bool:
@@ -129,7 +144,7 @@ def main_text(html: str | None, container: str | None) -> str:
     blocks = list(page_blocks(html or ""))
     lines = [text for path, text, _ in blocks if container and inside(path, container)]
     if not lines:
-        own = best_container(blocks)[0]
+        own = best_container(blocks)
         lines = [text for path, text, _ in blocks if inside(path, own)]
     return "\n".join(lines)
 
@@ -139,7 +154,7 @@ def host_containers(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda html: best_container(list(page_blocks(html or "")))[0])
+        return pages.map(lambda html: best_container(list(page_blocks(html or ""))))
 
     votes = pages.select("host", vote("html").alias("container")).groupBy("host", "container")
     votes = votes.agg(F.count(F.lit(1)).alias("n")).where("container <> ''")
