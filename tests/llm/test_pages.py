@@ -26,10 +26,20 @@ def test_sections_keep_the_rest_of_their_article():
     want = ["Title", "Intro.", ("Long text. " * 30).strip(), "End."]
     for around in ("<article>{}</article>", "<main><div>{}</div></main>", "<div class='post'>{}</div>"):
         page = f"<body><p>Site</p><div>{around.format(parts)}</div></body>"
-        container = main_text.best_container(list(main_text.page_blocks(page)))
+        container = main_text.best_container(main_text.page_blocks(page))
         assert main_text.main_text(page, container).split("\n") == want
 
 
+def test_names_that_only_mention_an_aside_keep_the_article():
+    text = "<p>" + "Some words. " * 20 + "</p>"
+    for start, end in (
+        ("<html class='cookie-consent'><body>", "</body></html>"), ("<main class='has-sidebar'>", "</main>"),
+        ("<div class='content no-sidebar'>", "</div>"), ("<article id='how-to-share-files'>", "</article>"),
+    ):
+        page = f"{start}{text}<div class='share-box'>Send this</div><div class='sidebar'>{text}</div>{end}"
+        assert main_text.main_text(page, None) == ("Some words. " * 20).strip()
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://Sub.Example.com/en/1?q#x", "https://www.example.com/en/", "http://b.net/es/x", "http://b.net",

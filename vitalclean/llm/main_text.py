@@ -34,32 +34,59 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 CONTAINERS = {"article", "body", "center", "div", "main", "section", "table", "td"}
-# Elements that never hold the article, by tag and by a word of their class, id or role.
+# Elements that don't hold the article, by tag and by the words of their class, id or role.
 ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+# Elements whose names say nothing about being an aside.
+NEVER_ASIDE = {"article", "body", "html", "main"}
 
 
-def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """The text blocks of a page outside its asides, in order: path of the container, text, characters in links."""
+def names_aside(tag: str, named: str) -> bool | None:
+    """Whether an element's class, id and role name an aside; null if only a part of a name does, as in ``no-sidebar``."""
+    if tag in NEVER_ASIDE or ASIDE_WORDS.isdisjoint(WORD.findall(named)):
+        return False
+    return any((words := WORD.findall(name)) and ASIDE_WORDS.issuperset(words) for name in named.split()) or None
+
+
+def page_blocks(html: str) -> list[tuple[str, str, int]]:
+    """The text blocks of a page outside its asides, in order: path of the container, text, characters in links.
+
+    An element that only a part of a name calls an aside is one if it holds
+    less than a third of the page's text outside links.
+    """
+    blocks = list(possible_blocks(html))
+    held: defaultdict[int, int] = defaultdict(int)
+    for _, text, linked, doubts in blocks:
+        for element in (0, *doubts):
+            held[element] += max(len(text) - linked, 0)
+    return [b[:3] for b in blocks if all(3 * held[element] >= held[0] for element in b[3])]
+
+
+def possible_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+    """``page_blocks`` with the numbers, from 1, of the elements around a block that may be asides."""
     path, aside, parts, linked = [""], 0, [], 0
-    stack: list[tuple[str, bool, bool]] = []  # tag, whether an aside, whether a container
+    doubts: list[tuple[int, ...]] = [()]
+    n_doubts = 0
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, whether an aside, whether a container, whether in doubt
 
     def close(count: int) -> None:
         nonlocal aside
         for _ in range(count):
-            _, was_aside, container = stack.pop()
+            _, was_aside, container, doubtful = stack.pop()
             aside -= was_aside
+            if doubtful:
+                doubts.pop()
             if container:
                 path.pop()
 
-    def block() -> tuple[str, str, int] | None:
+    def block() -> tuple[str, str, int, tuple[int, ...]] | None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        found = (path[-1], text, linked) if text else None
+        found = (path[-1], text, linked, doubts[-1]) if text else None
         parts.clear()
         linked = 0
         return found
@@ -71,7 +98,7 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         if not aside and m.start() > at:
             piece = unescape(html[at : m.start()])
             parts.append(piece)
-            if any(tag == "a" for tag, _, _ in stack[-4:]):
+            if any(s[0] == "a" for s in stack[-4:]):
                 linked += len(piece)
         at = m.end()
         if not m[2]:
@@ -93,11 +120,15 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
                 close(next(i for i, s in enumerate(reversed(stack), 1) if s[0] == "p"))
             named = " ".join(filter(None, (x for n in NAMED.findall(m[3]) for x in n))).lower() if m[3] else ""
             beside = tag in ASIDE_TAGS or tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-            beside = beside or bool(named) and tag != "body" and not ASIDE_WORDS.isdisjoint(WORD.findall(named))
+            by_name = names_aside(tag, named) if named else False
+            beside = beside or by_name is True
+            if by_name is None:
+                n_doubts += 1
+                doubts.append((*doubts[-1], n_doubts))
             container = tag in CONTAINERS
             if container:
                 path.append(f"{path[-1]}/{tag}" + (f".{re.sub('[0-9/]+', '#', '.'.join(named.split()))}" if named else ""))
-            stack.append((tag, beside, container))
+            stack.append((tag, beside, container, by_name is None))
             aside += beside
     if not aside:
         parts.append(unescape(html[at:]))
@@ -141,7 +172,7 @@ def inside(path: str, container: str) -> bool:
 
 def main_text(html: str | None, container: str | None) -> str:
     """The text inside ``container``, a line per block, or inside the page's own best one if that has none."""
-    blocks = list(page_blocks(html or ""))
+    blocks = page_blocks(html or "")
     lines = [text for path, text, _ in blocks if container and inside(path, container)]
     if not lines:
         own = best_container(blocks)
@@ -154,7 +185,7 @@ def host_containers(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda html: best_container(list(page_blocks(html or ""))))
+        return pages.map(lambda html: best_container(page_blocks(html or "")))
 
     votes = pages.select("host", vote("html").alias("container")).groupBy("host", "container")
     votes = votes.agg(F.count(F.lit(1)).alias("n")).where("container <> ''")
