@@ -157,10 +157,19 @@ def test_toxic_words_are_seen_through_disguise(spark):
     data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train(data.drop("toxic"), data.drop("text"))
     tests = ["river gr0bn1k", "river g r o b n i k", "grobniiiik", "green table", "", None]
+    strong = ["river 6r08n1k", "(6r08n!k)", "grobn" + "i" * 40 + "k"]
+    scored = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in strong], "text string"), model).collect()
+    assert [r.toxicity >= 0.5 for r in scored] == [True] * 3
     scored = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in tests], "text string"), model).collect()
     assert [r.toxicity >= 0.5 for r in scored] == [True, True, True, False, False, False]
 
 
+def test_numbers_and_keys_are_no_disguised_words():
+    for word in ("455", "$1,000", "10.5%", "2024-05-01", "+1(555)0100", "0x00ff00ff00ff", "что!где"):
+        assert not toxicity.may_be_disguised(word)
+    assert all(map(toxicity.may_be_disguised, ("5h17", "@$$h0l3", "4$$", "1d10t")))
+
+
 def test_empty_tables(empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert mixing.mixed_documents(empty).count() == 0

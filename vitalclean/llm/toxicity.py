@@ -38,6 +38,8 @@ BEGINNING = 4
 PUNCTUATION = " \t\n\r\x0b\f.,;:!?\"'()[]{}<>-_*~`«»“”„…¿¡"
 SPACED = re.compile(r"(?:(?<= )|^)\S(?: \S){3,29}(?= |$)", re.M)
 REPEATED = re.compile(r"(.)\1\1+")
+# Numbers, amounts, dates and hexadecimal keys, which are no disguised words.
+NUMBER_OR_KEY = re.compile(r"[$€+(]*\d[\d.,:/+()-]*[%€$!+]?|(?=.*\d)(?:0x)?[0-9a-f]{12,}")
 
 LETTER = np.zeros(256, np.int64)
 LETTER[97:123] = np.arange(1, 27)
@@ -92,6 +94,13 @@ def restore(token: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], word) for (a, b), (score, word) in best.items())[1]
 
 
+def may_be_disguised(word: str) -> bool:
+    """Whether letters and look-alikes make up a third of a word at least, and it is no number or key."""
+    if len(word) < 3 or NUMBER_OR_KEY.fullmatch(word):
+        return False
+    return sum("a" <= c <= "z" or c in LOOKALIKES for c in word) * 3 >= len(word)
+
+
 class Words:
     """The features of texts: their restored words, and beginnings that the forms of a word share.
 
@@ -104,9 +113,13 @@ class Words:
 
     def features(self, token: str) -> tuple[str, ...]:
         word = token.strip(PUNCTUATION)
-        plain = word.isalpha() and not REPEATED.search(word)
-        if not plain and len(token) <= LONGEST_WORD and sum("a" <= c <= "z" for c in token) * 3 >= len(word) > 2:
-            word = restore(token.rstrip(",.;:?"), self.model)
+        if word.isalpha() and not REPEATED.search(word):
+            return self.among(word)
+        short = REPEATED.sub(r"\1\1\1", token)
+        if ")" in short:  # a bracket, not a look-alike
+            short = short.strip(PUNCTUATION)
+        if len(short) <= LONGEST_WORD and may_be_disguised(short.strip(PUNCTUATION)):
+            word = restore(short.rstrip(",.;:?"), self.model)
         return self.among(word)
 
     def among(self, word: str) -> tuple[str, ...]:
