@@ -150,6 +150,22 @@ def test_personal_data(spark):
     assert not any("999" in s or s.endswith("1112") for _, s in spans[1])
 
 
+def test_unlisted_names_long_keys_and_lettered_ibans_are_found(spark):
+    # Names, keys and account numbers are made up for this test.
+    key = "github_pat_" + "1aB2cD3eF4" * 8 + "xY"
+    wanted = ["Smith", "Aisha Khan", "Hans Müller", "GB82 WEST 1234 5698 7654 32", key]
+    text = "Dear Mr {}, please contact {} or {}; iban {}, token: {} for the Green River Bridge.".format(*wanted)
+    known = "Yesterday Anna Miller and Peter Jones signed; contact Maria Lopez, key sk_1a2b3c4d5e6f7g."
+    usual = "The Old Town lies at the Blue Lake, near Stone Hill and North Gate."
+    rows = [(0, text)] + [(i, known) for i in range(1, 20)] + [(i, usual) for i in range(20, 200)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: [s for s in r.spans if not s["base"]] for r in found}
+    assert [text[s["start"] : s["end"]] for s in spans[0]] == wanted
+    assert [s["kind"] for s in spans[0]] == ["name", "name", "name", "id", "secret"]
+    assert [known[s["start"] : s["end"]] for s in spans[1]][:3] == ["Anna Miller", "Peter Jones", "Maria Lopez"]
+    assert not spans[20]
+
+
 def test_toxic_words_are_seen_through_disguise(spark):
     rng = random.Random(3)
     plain = ["stone", "river", "cloud", "paper", "green", "table", "light", "music"]

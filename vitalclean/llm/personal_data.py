@@ -31,17 +31,24 @@ GIVEN_NAMES = (
     "Juan|Julia|Klaus|Laura|Linda|Lucas|Luis|Maria|Marie|Mary|Michael|Michel|Nicolas|Patricia|Peter|Pierre|Robert|"
     "Sarah|Sophie|Stefan|Susan|Thomas|William"
 )
+# Words that announce a name and aren't part of it.
+LEADS = "mr|mrs|ms|dr|dear|contact|called|signed|name"
+CAPITALISED = r"\p{Lu}\p{L}+(?:['’-]\p{L}+)*+"
+# Keys of letters and digits, identity numbers, IBANs in groups, runs of capitalised
+# words that start at a known given name if they hold one, and single ones after a lead.
 CANDIDATE = (
-    r"(?<!\w)(?:(?=[A-Za-z_]{0,63}[0-9])(?=[0-9_]{0,63}[A-Za-z])[A-Za-z0-9_]{12,64}|[0-9]{3}-[0-9]{2}-[0-9]{4}|"
-    rf"[A-Z]{{2}}[0-9]{{2}}(?: [0-9]{{4}}){{3,7}}|(?:{GIVEN_NAMES}) [A-Z][a-z]+)(?!\w)"
+    r"(?<![\w\p{L}])(?:(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,}+|[0-9]{3}-[0-9]{2}-[0-9]{4}|"
+    r"[A-Z]{2}[0-9]{2}(?: (?:[0-9]{4}|[A-Z0-9]{4}(?= [0-9]))){2,7}(?: [0-9]{1,3})?|"
+    rf"(?!(?i:{LEADS})\b)(?:(?=(?:{GIVEN_NAMES})\b)|(?!{CAPITALISED} (?:{GIVEN_NAMES})\b)){CAPITALISED}(?: {CAPITALISED})++|"
+    rf"(?<=\b(?i:{LEADS})[.:]? )(?!(?i:{LEADS})\b){CAPITALISED})(?![\w\p{{L}}])"
 )
 KINDS = [*PATTERNS, "id", "name", "secret"]
 
 LABELERS = {
-    "pattern": (r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[A-Z]{2}[0-9]{2} |^[A-Z0-9]{16,}$|(?:[0-9]+[A-Za-z]+){4}", r"^[A-Za-z]+[0-9]{1,4}$"),
-    "gazetteer": (rf"^(?:AKIA|ASIA|AIza|gh[pos]_|sk_|pk_|xox|eyJ|{GIVEN_NAMES})", r"^(?i:utf|sha|md|iso|ieee|covid|windows|version)"),
+    "pattern": (r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[A-Z]{2}[0-9]{2} |^[A-Z0-9]{16,}$|(?<![0-9])(?:[0-9]++[A-Za-z]++){4}", r"^[A-Za-z]+[0-9]{1,4}$"),
+    "gazetteer": (rf"^(?:AKIA|ASIA|AIza|gh[pos]_|github_pat_|sk_|pk_|xox|eyJ|(?:{GIVEN_NAMES})\b)", r"^(?i:utf|sha|md|iso|ieee|covid|windows|version)"),
     "context": (
-        r"(?i)\b(?:account|api|called|contact|dear|iban|key|mr|mrs|ms|name|passw(?:or)?d|secret|signed|ssn|token)\W{0,12}(?:is\W{1,4})?$",
+        r"(?i)\b(?:account|api|called|contact|dear|dr|iban|key|mr|mrs|ms|name|passw(?:or)?d|secret|signed|ssn|token)\W{0,12}(?:is\W{1,4})?$",
         r"(?i)\b(?:figure|file|isbn|model|page|part|section|serial|version)\W{0,4}$",
     ),
 }
@@ -107,14 +114,17 @@ def reliabilities(patterns: list[Row], rounds: int = 50) -> dict[tuple, float]:
 
 
 def span_features() -> dict[str, Column]:
-    """Features of a candidate with few values each."""
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("hit", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "9")
+    """Features of a candidate with few values each; words look alike, so what the labelers said counts for them."""
+    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("hit", r"\p{Ll}+", "a"), r"\p{Lu}+", "A"), "[0-9]+", "9")
     digits = F.char_length(F.regexp_replace("hit", "[^0-9]", "")) / F.char_length("hit")
     return {
         "shape": F.substring(shape, 1, 3),
         "length": F.least(F.floor(F.char_length("hit") / 4), F.lit(8)).cast("string"),
         "digits": F.floor(digits * 5).cast("string"),
         "lead": F.regexp_extract("before", r"(\W?)\s?$", 1),
+        "said": F.when(F.col("hit").rlike("[0-9]"), "").otherwise(
+            F.concat(*[F.coalesce(F.col(k).cast("string"), F.lit("-")) for k in LABELERS])
+        ),
     }
 
 
@@ -127,13 +137,15 @@ def classified(candidates: DataFrame) -> DataFrame:
         return F.when(seen.rlike(yes), True).when(seen.rlike(no), False)
 
     voted = candidates.withColumns({k: vote(k) for k in LABELERS})
-    patterns = voted.groupBy(*LABELERS).agg(F.count(F.lit(1)).alias("n")).collect()  # at most 27 rows
+    # Capitalised words that nobody votes on are taken for ordinary ones.
+    ordinary = F.coalesce(*LABELERS).isNull() & ~F.col("hit").rlike("[0-9]")
+    patterns = voted.where(~ordinary).groupBy(*LABELERS).agg(F.count(F.lit(1)).alias("n")).collect()  # at most 27 rows
     chance = F.lit(None).cast("double")
     for votes, share in reliabilities(patterns).items():
         same = [F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(LABELERS, votes)]
         chance = F.when(same[0] & same[1] & same[2], share).otherwise(chance)
 
-    taught = voted.withColumn("chance", chance).withColumns(span_features())
+    taught = voted.withColumn("chance", F.when(ordinary, 0.01).otherwise(chance)).withColumns(span_features())
     names = list(span_features())
     pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("feature"), F.col(k).alias("value")) for k in names]))
     sums = taught.select("chance", pairs.alias("f")).groupBy("f").agg(F.sum("chance").alias("yes"), F.count(F.lit(1)).alias("n"))
@@ -172,7 +184,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     base = hits.where("kind <> ''").select("row", "start", "end", "kind", F.lit(True).alias("base"))
     added = classified(hits.where("kind = ''")).where(F.col("chance") >= threshold)
-    kind = F.when(F.col("hit").rlike(f"^(?:{GIVEN_NAMES}) "), "name").when(F.col("hit").rlike("^[0-9A-Z]+[ -]"), "id")
+    kind = F.when(~F.col("hit").rlike("[0-9]"), "name").when(F.col("hit").rlike("^[0-9A-Z]+[ -]"), "id")
     added = added.select("row", "start", "end", F.coalesce(kind, F.lit("secret")).alias("kind"), F.lit(False).alias("base"))
 
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank")
