@@ -18,6 +18,7 @@ JOBS = {
     "repeated_stored_keys": store_jobs.repeated_stored_keys,
     "hourly_vitals_from_store": store_jobs.hourly_vitals_from_store,
     "daily_wearer_activity_from_store": store_jobs.daily_wearer_activity_from_store,
+    "daily_vitals_by_facet": store_jobs.daily_vitals_by_facet,
     "load_history_typed": history_jobs.load_history_typed,
     "history_column_fill": history_jobs.history_column_fill,
     "trim_history_leading_hours": history_jobs.trim_history_leading_hours,

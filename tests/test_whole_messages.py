@@ -22,9 +22,21 @@ def messages(spark, bodies):
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
-@pytest.mark.parametrize(
-    "body", [f"[{READING}] junk", f"[{READING}]]", f"[{READING}][{READING}]", f"{READING} x", f"[{READING}]".replace('"', "'")]
-)
+BROKEN = [
+    f"[{READING}] junk",
+    f"[{READING}]]",
+    f"[{READING}][{READING}]",
+    f"{READING} x",
+    f"[{READING}]".replace('"', "'"),
+    f'{READING},"x":2',
+    f'[{READING}],"x":[1]',
+    f"{READING},{READING}",
+    f'[{READING}],[{{"id":"1"}}]]',
+    f"[{READING},]",
+]
+
+
+@pytest.mark.parametrize("body", BROKEN)
 def test_broken_text_gives_no_readings_and_is_listed(spark, body):
     found = messages(spark, [body, f"[{READING}]"])
     assert [r.msg_offset for r in ingest_readings(found).collect()] == [1]

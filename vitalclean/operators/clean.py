@@ -131,6 +131,14 @@ def impute_draw(
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"{c}_fill")) for c in cols}).select(*df.columns)
 
 
+def impute_labels(df: DataFrame, spec: ReadingSpec = HEALTH, by: Sequence[str] = (), seed: int = 0) -> DataFrame:
+    """Fill the gaps of all label columns: modes and defaults for some, one draw per group for others."""
+    frames = [mode_fills(df, list(spec.modes), by, True), draw_fills(df, spec.draw_cols, by, seed)]
+    joined = attach(df, join_stats(frames, by), by)
+    fills = {c: F.coalesce(F.col(c), F.col(f"{c}_fill"), F.lit(spec.modes.get(c))) for c in [*spec.modes, *spec.draw_cols]}
+    return joined.withColumns(fills).select(*df.columns)
+
+
 def join_stats(frames: Sequence[DataFrame], by: Sequence[str]) -> list[DataFrame]:
     """Join statistics tables that each hold one row per group.
 

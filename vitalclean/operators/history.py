@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalclean.functions import event_time, finite_double, strict_date, without_tokens
+from vitalclean.operators.numbering import numbered_rows
 from vitalclean.spec import HEALTH, ReadingSpec
+from vitalclean.workspace import attach, materialize
 
 # Text values that mean "missing" in the export, the spellings a pandas CSV
 # reader treats as missing by default.
@@ -30,34 +32,63 @@ HISTORY_COLUMNS = (
     "row_index", "id", "date", "hour", "temperature", "calories", "distance", "bpm", "steps",
     "age", "gender", "bmi", "activity", "spo2", "sleep_stage", "device_note",
 )
+HISTORY_ORDER = ("date", "hour")
 # Share of rows a column must fill to be kept.
 MIN_FILL = 0.3
 
 
-def read_history_csv(spark, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
-    """Read a headed CSV export with every column as text (or a given schema).
+def read_history_csv(spark, path: str) -> DataFrame:
+    """Read a CSV export, every field as text, from one file or many.
 
-    ``multiline`` allows line breaks inside quoted text; each file is then
-    read by one task.
+    Each file starts with a header line; fields are found by its names, so
+    files may order them differently, and a field that a file lacks is null.
+    A field without a name is the saved row index.  Texts stay exact: quotes
+    are doubled inside quoted text, which may hold line breaks, and white
+    space and backslashes mean nothing.  A file with line breaks inside
+    quotes can't be split, so each file is read by one task; the records are
+    written out once, because the header lines are found among them.
     """
-    reader = spark.read.option("header", "true").option("multiLine", multiline).option("escape", '"')
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    plain = {"header": "false", "multiLine": "true", "escape": '"'}
+    width = len(spark.read.options(**plain).csv(path).columns)
+    cells = [f"_c{i}" for i in range(width)]
+    records = spark.read.schema(", ".join(f"{c} string" for c in cells)).options(**plain).csv(path)
+    staged = materialize(
+        records.select(*cells, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_record")),
+        "export",
+    )
+    unnamed = lambda name: F.when(F.coalesce(name, F.lit("")).isin("", "\ufeff"), F.lit("row_index")).otherwise(F.ltrim(name, F.lit("\ufeff")))
+    heads = staged.groupBy("_file").agg(
+        F.min("_record").alias("_head"), F.min_by(F.array(*cells), "_record").alias("_names")
+    )
+    heads = heads.withColumn("_names", F.transform("_names", unnamed))
+    names = heads.select(F.posexplode("_names").alias("at", "name")).groupBy("name").agg(F.min("at").alias("at"))
+    fields = [r["name"] for r in names.orderBy("at", "name").collect()]
+    rows = attach(staged, heads, ["_file"]).where(F.col("_record") > F.col("_head"))
+    return rows.select(*[F.get(F.array(*cells), F.array_position("_names", f).cast("int") - 1).alias(f) for f in fields])
 
 
 def read_history(spark, path: str, schema: str | None = None, fmt: str = "csv") -> DataFrame:
-    """Read a history export: a headed CSV (every column as text) or a Parquet table."""
+    """Read a history export: headed CSV files (every field as text) or a table of another format."""
     if fmt == "csv":
-        return read_history_csv(spark, path, schema)
+        return read_history_csv(spark, path)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.format(fmt).load(path)
 
 
+def import_history(spark, path: str, table: str, fmt: str = "csv") -> DataFrame:
+    """Write the export at ``path`` as a typed table to the new folder ``table`` and read that.
+
+    The table is in order of time, so jobs that want some days skip the files of others.
+    """
+    typed = typed_history(read_history(spark, path, fmt=fmt))
+    sort_history(typed, HISTORY_ORDER).write.mode("errorifexists").parquet(table)
+    return spark.read.schema(typed.schema).parquet(table)
+
+
 def typed_history_column(c: str, missing: Sequence[str] = HISTORY_MISSING) -> Column:
     """One export column typed: numbers, dates, or text with missing spellings as null."""
     if c == "row_index":
-        return F.col(c).cast("bigint")
+        return F.col(c).try_cast("bigint")
     text = without_tokens(c, missing)
     if c in HISTORY_NUMERIC:
         return finite_double(text)
@@ -105,7 +136,7 @@ def drop_sparse_columns(typed: DataFrame, fill: DataFrame, required: Sequence[st
     return typed.drop(*dropped)
 
 
-def hour_rows(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
+def project_history(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
     """The 11 fields with ``hour`` as its integer part and the hour ``time``.
 
     Rows without date or hour, or with an integer hour outside 0..23, are
@@ -170,7 +201,7 @@ def replay_rows(
     """Export rows ready for replay, from ``replay_input`` (ideally staged).
 
     Equivalent to pruning sparse columns (failing if a required field would
-    go), ``hour_rows`` and ``trim_leading``.  One aggregate
+    go), ``project_history`` and ``trim_leading``.  One aggregate
     (``replay_profile``) yields the fill check and the cutoff hour; its
     single row is read on the driver, the check raises naming any lost
     field, and the cutoff becomes a literal filter on the rows.
@@ -178,7 +209,7 @@ def replay_rows(
     profile = replay_profile(typed, spec, min_fill, trim_col or "calories").first()
     if profile["lost"]:
         raise ValueError(f"required field(s) removed by the {min_fill:.0%} fill rule: {profile['lost']}")
-    rows = hour_rows(typed.drop(*[f"_has_{c}" for c in spec.fields]), spec)
+    rows = project_history(typed.drop(*[f"_has_{c}" for c in spec.fields]), spec)
     if not trim_col:
         return rows
     if profile["cutoff"] is None:
@@ -187,11 +218,6 @@ def replay_rows(
     return rows.where(F.col(spec.time_col) >= cutoff)
 
 
-def project_history(typed: DataFrame, spec: ReadingSpec = HEALTH) -> DataFrame:
-    """Keep ``row_index`` and the 11 fields, integer hour, and the hour ``time``."""
-    return hour_rows(typed, spec)
-
-
 def sort_history(rows: DataFrame, order: Sequence[str] = ("time",), tiebreak: str = "row_index") -> DataFrame:
     """Rows in chronological order, ties broken by ``tiebreak``.
 
@@ -232,7 +258,7 @@ def trim_positional(rows: DataFrame, col: str = "calories", key: str = "time", t
     return rows.where(F.col(key) >= cutoff)
 
 
-def hour_sizes(rows: DataFrame, key: str = "time") -> DataFrame:
+def distinct_hours(rows: DataFrame, key: str = "time") -> DataFrame:
     """Distinct hours in order: ``hour_number`` (from 1) and rows in each.
 
     The window runs over the per-hour counts, one row per hour, never over
@@ -242,11 +268,6 @@ def hour_sizes(rows: DataFrame, key: str = "time") -> DataFrame:
     return counts.select(key, F.row_number().over(Window.orderBy(key)).cast("bigint").alias("hour_number"), "readings")
 
 
-def distinct_hours(rows: DataFrame, key: str = "time") -> DataFrame:
-    """The distinct hours in order with their number and row count (``hour_sizes``)."""
-    return hour_sizes(rows, key)
-
-
 def pack_messages(
     rows: DataFrame,
     spec: ReadingSpec = HEALTH,
@@ -258,10 +279,10 @@ def pack_messages(
     Fields keep wire order; a missing value is written as JSON null, and
     ``date`` as ``yyyy-MM-dd``.  ``readings`` is the number of elements.
 
-    An hour's message is built by one task.  ``max_readings`` splits a key
-    with more rows into ``ceil(rows / max_readings)`` messages (column
-    ``part``), assigning rows by a hash of their content, for brokers with
-    a message size limit or hours too large for one task.
+    An hour's message is built by one task.  With ``max_readings`` an hour
+    of n rows gives ``ceil(n / max_readings)`` messages of at most that many
+    readings, numbered ``part`` of ``parts`` from 1, for brokers with a
+    message size limit and hours too large for one task.
     """
     fields = []
     for f in spec.fields:
@@ -271,12 +292,14 @@ def pack_messages(
         fields.append(c.alias(f))
     group = [key]
     if max_readings:
-        from vitalclean.workspace import attach
-
-        sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(int(max_readings))).alias("_parts"))
-        rows = attach(rows, sizes, [key])
-        rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.col("_parts")).cast("int"))
-        group.append("part")
+        most = F.lit(int(max_readings))
+        rows = numbered_rows(rows, [key]).withColumns(
+            {
+                "part": (F.floor(F.col("number") / most) + 1).cast("int"),
+                "parts": F.ceil(F.col("total") / most).cast("int"),
+            }
+        )
+        group += ["part", "parts"]
     grouped = rows.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("_r"))
     return grouped.select(
         *group,
@@ -300,7 +323,5 @@ def prepare_history(raw: DataFrame, spec: ReadingSpec = HEALTH, max_readings: in
     and packs each hour into one message (or parts of at most about
     ``max_readings``).
     """
-    from vitalclean.workspace import materialize
-
     typed = materialize(replay_input(raw, spec), "history")
     return pack_messages(replay_rows(typed, spec), spec, max_readings=max_readings)

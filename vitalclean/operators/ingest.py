@@ -39,6 +39,7 @@ PARSED = "_parsed"
 # that really ends so carries this noncharacter, which no text exchanges,
 # while it is parsed.
 QUOTE_MARK = "\ufdd0"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def decode_payload(df: DataFrame, value: str = "value", out: str = "payload") -> DataFrame:
@@ -50,11 +51,12 @@ def is_json(text: Column) -> Column:
     """Whether a text is one whole JSON value; a bare ``NaN`` counts as a number.
 
     ``from_json`` stops after the first value and takes single quotes, so the
-    text is set before a marker that only a whole, strict value lets it reach.
+    text is set into an array before its own hash: text that goes on after
+    its value, or that closes the array itself, doesn't leave those two elements.
     """
-    framed = F.concat(F.lit('{"_body":'), text, F.lit(',"_body_ended":1}'))
-    ended = F.from_json(framed, "_body_ended int", {"allowSingleQuotes": "false"})["_body_ended"]
-    return F.coalesce(ended == 1, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (parts[1] == mark), F.lit(False))
 
 
 def mark_quoted_nan(text: Column) -> Column:
@@ -71,14 +73,21 @@ def unmark_quoted_nan(value: Column) -> Column:
 def parse_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
     """Add the parsed readings array of each message body; none for text that isn't JSON.
 
-    The body is parsed once into its own column and the usability check
-    refers to that column, so the optimizer keeps a single JSON parse per
-    message instead of inlining it into every use.  Texts in it still carry
-    the marks of ``mark_quoted_nan``.
+    The body is parsed once, within an array whose second element holds the
+    body's hash (see ``is_json``), and a lone object within brackets of its
+    own.  The checks refer to the parsed column, so the optimizer keeps a
+    single JSON parse per message instead of inlining it into every use.
+    Texts in it still carry the marks of ``mark_quoted_nan``.
     """
-    parsed = df.withColumn(PARSED, F.from_json(mark_quoted_nan(F.col(text)), spec.wire_schema()))
-    arr = F.col(PARSED)
-    usable = arr.isNotNull() & ~F.exists(arr, lambda r: r.isNull()) & is_json(F.col(text))
+    lone = ~F.col(text).rlike(r"^\s*\[")
+    mark = F.xxhash64(text).cast("string")
+    body = mark_quoted_nan(F.col(text))
+    inner = F.when(lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    framed = F.concat(F.lit("["), inner, F.lit(f',[{{"{spec.fields[0]}":"'), mark, F.lit('"}]]'))
+    parsed = df.withColumn(PARSED, F.from_json(framed, f"array<{spec.wire_schema()}>", STRICT))
+    arr = F.col(PARSED)[0]
+    whole = (F.size(PARSED) == 2) & (F.col(PARSED)[1][0][spec.fields[0]] == mark) & (~lone | (F.size(arr) == 1))
+    usable = whole & ~F.exists(arr, lambda r: r.isNull())
     return parsed.withColumn(READINGS, F.when(usable, arr)).drop(PARSED)
 
 
@@ -206,31 +215,23 @@ def reject_reason(spec: ReadingSpec = HEALTH) -> Column:
     )
 
 
-def message_problem(text: Column, parsed: Column) -> Column:
-    """Why a message body yields no readings, or null when it yields some.
+def problem_of_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
+    """Add ``reason``: why a message body yields no readings, or null when it yields some.
 
-    ``parsed`` is the body parsed once with the reading schema (see
-    ``problem_of_messages``).  ``null_value``: no body; ``malformed``: not
-    JSON; ``not_array``: a JSON scalar; ``empty_array``: ``[]``;
-    ``bad_element``: an array holding a non-object element, null included.
-    A bare ``NaN`` is valid JSON.  The extra parses that tell these apart
-    sit in branches reached only by unusable bodies.
+    ``null_value``: no body; ``malformed``: not JSON; ``not_array``: a JSON
+    scalar; ``empty_array``: ``[]``; ``bad_element``: an array holding a
+    non-object element, null included.  A bare ``NaN`` is valid JSON.  Each
+    body is parsed once; the further parses that tell these apart sit in
+    branches reached only by unusable bodies.
     """
-    usable = parsed.isNotNull() & ~F.exists(parsed, lambda r: r.isNull()) & (F.size(parsed) > 0)
-    as_texts = F.from_json(text, "array<string>")
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return (
-        F.when(text.isNull(), F.lit("null_value"))
-        .when(~is_json(text), F.lit("malformed"))
-        .when(usable, F.lit(None).cast("string"))
+    body = F.col(text)
+    as_texts = F.from_json(body, "array<string>")
+    reason = (
+        F.when(body.isNull(), F.lit("null_value"))
+        .when(F.size(READINGS) > 0, F.lit(None).cast("string"))
+        .when(~is_json(body), F.lit("malformed"))
         .when(F.size(as_texts) == 0, F.lit("empty_array"))
         .when(as_texts.isNotNull(), F.lit("bad_element"))
-        .when(F.size(wrapped) == 1, F.lit("not_array"))
-        .otherwise(F.lit("malformed"))
+        .otherwise(F.lit("not_array"))
     )
-
-
-def problem_of_messages(df: DataFrame, spec: ReadingSpec = HEALTH, text: str = "payload") -> DataFrame:
-    """Add ``reason`` (see ``message_problem``), parsing each body once."""
-    parsed = df.withColumn(PARSED, F.from_json(F.col(text), spec.wire_schema()))
-    return parsed.withColumn("reason", message_problem(F.col(text), F.col(PARSED))).drop(PARSED)
+    return parse_messages(df, spec, text).withColumn("reason", reason).drop(READINGS)

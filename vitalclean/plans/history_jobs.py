@@ -12,6 +12,8 @@ from vitalclean.plans.tables import history
 from vitalclean.spec import HEALTH
 from vitalclean.workspace import fresh_path, materialize
 
+# Readings in a message where nothing depends on the size of messages.
+REPLAY_READINGS = 1000
 TRIM_COLUMNS = ["row_index", *HEALTH.fields, "time"]
 
 
@@ -63,7 +65,7 @@ def first_calories_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_history_hours(spark: SparkSession, tables: str) -> DataFrame:
     """The hours the replay sends, numbered in order, with their sizes."""
-    return h.hour_sizes(trim_history_leading_hours(spark, tables))
+    return h.distinct_hours(trim_history_leading_hours(spark, tables))
 
 
 def prepare_history_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,6 +73,12 @@ def prepare_history_messages(spark: SparkSession, tables: str) -> DataFrame:
     return h.pack_messages(trim_history_leading_hours(spark, tables))
 
 
+def pack_messages_split(spark: SparkSession, tables: str, max_readings: int = 10) -> DataFrame:
+    """The trimmed history as hourly messages of at most ``max_readings`` readings each."""
+    packed = h.pack_messages(trim_history_leading_hours(spark, tables), max_readings=max_readings)
+    return packed.select("time", "part", "parts", "readings", "value")
+
+
 def replay_history_to_topic(spark: SparkSession, tables: str, topic=None) -> DataFrame:
     """Publish the hourly messages, one keyless message per hour in time order.
 
@@ -95,7 +103,7 @@ def clean_history_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_end_to_end_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Pack the history into hourly messages, ingest them as the stream does, clean per hour."""
-    packed = prepare_history_messages(spark, tables)
+    packed = h.pack_messages(trim_history_leading_hours(spark, tables), max_readings=REPLAY_READINGS)
     topic_like = packed.select(F.col("time").alias("msg_time"), F.col("value").cast("binary").alias("value"))
     rows = materialize(ingest_readings(topic_like, HEALTH, keep=("msg_time",)), "end_to_end")
     cleaned = clean_readings(rows, HEALTH, ["time"])

@@ -13,6 +13,7 @@ ORACLE_SQL: dict[str, str] = {
     "repeated_stored_keys": store_jobs.REPEATED_STORED_KEYS_SQL,
     "hourly_vitals_from_store": store_jobs.HOURLY_VITALS_SQL,
     "daily_wearer_activity_from_store": store_jobs.DAILY_WEARER_ACTIVITY_SQL,
+    "daily_vitals_by_facet": store_jobs.DAILY_VITALS_BY_FACET_SQL,
     "load_history_typed": history_jobs.HISTORY_TYPED_SQL,
     "history_column_fill": history_jobs.HISTORY_COLUMN_FILL_SQL,
     "trim_history_leading_hours": history_jobs.TRIMMED_HISTORY_SQL,

@@ -22,6 +22,7 @@ from vitalclean.operators.clean import (
     impute_mode,
 )
 from vitalclean.operators.ingest import parse_readings, typed_field
+from vitalclean.operators.profile import field_kinds
 from vitalclean.operators.stats import (
     column_means,
     column_modes,
@@ -138,6 +139,11 @@ def reading_counts_by_day(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def topic_schema_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Every field name and JSON kind that readings really have, known to the schema or not."""
+    return field_kinds(messages(spark, tables))
+
+
 def late_arriving_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that arrive after a message carrying a later event hour."""
     rows = readings(spark, tables, keep=("msg_offset", "msg_partition"))

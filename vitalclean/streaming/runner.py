@@ -188,6 +188,32 @@ class HourPartitionedStore:
         return df.drop(*drop)
 
 
+class HourVersions:
+    """What each touched event hour held after each step of a stream.
+
+    A step adds the new contents of its hours under its own name and changes
+    nothing older, so late and redelivered data can be followed step by step.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def keep(self, hours: DataFrame, step: str) -> None:
+        """Store ``hours``, all rows of the hours that ``step`` touched; a repeated step replaces itself."""
+        hours.write.mode("overwrite").parquet(f"{self.path}/step={step}")
+
+    def read(self, spark) -> DataFrame:
+        """All versions, with the ``step`` that wrote each."""
+        return spark.read.schema(f"{self.schema}, step string").parquet(self.path)
+
+    def after(self, spark, step: str) -> DataFrame:
+        """The store as it stood after ``step``: of each hour the latest version up to it."""
+        kept = self.read(spark).where(F.col("step") <= step).withColumn(HOUR_KEY, hour_key())
+        latest = kept.groupBy(HOUR_KEY).agg(F.max("step").alias("step"))
+        return kept.join(latest, [HOUR_KEY, "step"], "left_semi").drop(HOUR_KEY, "step")
+
+
 READING_DDL = (
     "msg_offset bigint, pos int, id string, temperature double, date date, hour double, calories double, "
     "distance double, bpm double, steps int, age string, gender string, bmi string, time timestamp_ntz"
