@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
+
+import pytest
 
 from vitalclean.llm import main_text, url_filter, warc
 
@@ -26,8 +29,8 @@ def test_sections_keep_the_rest_of_their_article():
     want = ["Title", "Intro.", ("Long text. " * 30).strip(), "End."]
     for around in ("<article>{}</article>", "<main><div>{}</div></main>", "<div class='post'>{}</div>"):
         page = f"<body><p>Site</p><div>{around.format(parts)}</div></body>"
-        container = main_text.best_container(main_text.page_blocks(page))
-        assert main_text.main_text(page, container).split("\n") == want
+        parsed = main_text.Page(page)
+        assert main_text.main_text(page, parsed.path(main_text.best_container(parsed))).split("\n") == want
 
 
 def test_names_that_only_mention_an_aside_keep_the_article():
@@ -40,6 +43,38 @@ def test_names_that_only_mention_an_aside_keep_the_article():
         assert main_text.main_text(page, None) == ("Some words. " * 20).strip()
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [
+        "<div class='comment-list'>{}</div>", "<section id='comments-section'>{}</section>", "<div class='comment-thread'>{}</div>",
+        "<ol class='post-comments'><li>{}</ol>", "<div id='disqus_thread'>{}</div>", "<div><article class='comment-body'>{}</article></div>",
+    ],
+)
+@pytest.mark.parametrize("around", ["<article>{}</article>{}", "<main><div class='has-comments'>{}</div>{}</main>", "<div class='post'>{}</div>{}"])
+def test_reader_comments_longer_than_the_article_are_left_out(comments, around):
+    page = around.format("<h1>Title</h1><p>The article.</p>", comments.format("<p>I disagree with this.</p>" * 50))
+    assert main_text.main_text(page, None) == "Title\nThe article."
+
+
+def test_unclosed_cells_and_deep_nesting_take_little_time_and_keep_all():
+    n = 100_000
+    began = time.process_time()
+    table = "<article><p>Before.</p><table>" + "".join(f"<tr><td>{i}<td>b" for i in range(n // 2)) + "</table><p>After.</p></article>"
+    assert main_text.main_text(table, None).split("\n") == ["Before.", *(x for i in range(n // 2) for x in (str(i), "b")), "After."]
+    items = "<article><ul>" + "<li>one<ul><li>two</ul>" * 1000 + "</ul></article>"
+    assert main_text.main_text(items, None) == "\n".join(["one", "two"] * 1000)
+    assert main_text.main_text("<div>" * n + "<p>Deep." + "</div>" * n, None) == "Deep."
+    assert time.process_time() - began < 20
+
+
+def test_odd_pages(spark):
+    schema = "page_id long, url string, html string, text int"
+    rows = [(1, None, "<p>x</p>", 1), (1, None, "<p>x</p>", 1), (None, "http://h/", "word " * 200_000, 2), (2, "http://h/", " ", 3), (3, "http://h/", "<", 3)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((str(r.page_id), r.n_chars) for r in found) == [("1", 1), ("1", 1), ("2", 0), ("3", 1), ("None", 999_999)]
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://Sub.Example.com/en/1?q#x", "https://www.example.com/en/", "http://b.net/es/x", "http://b.net",

@@ -9,7 +9,7 @@ per host, and each page's text is then taken from the container that won.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -41,99 +41,168 @@ ASIDE_WORDS = {
     "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
-# Elements whose names say nothing about being an aside.
+# Elements whose names say nothing about being an aside, unless they call an article a comment.
 NEVER_ASIDE = {"article", "body", "html", "main"}
+# Reader comments can be longer than the article, so a name that starts or ends with one of these is enough,
+# but for names that describe the layout, as in "has-comments".
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+COMMENT_PARTS = COMMENT_WORDS | {"body", "content", "item", "reply", "text", "thread"}
+LAYOUT_WORDS = {"closed", "has", "hide", "is", "no", "not", "off", "open", "show", "with", "without"}
+# Elements that end an open one of their kind when they start, and those that a search for it doesn't leave.
+ENDED_BY = {
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+    "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
+    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+}
 
 
 def names_aside(tag: str, named: str) -> bool | None:
     """Whether an element's class, id and role name an aside; null if only a part of a name does, as in ``no-sidebar``."""
-    if tag in NEVER_ASIDE or ASIDE_WORDS.isdisjoint(WORD.findall(named)):
+    names = [words for name in named.split() if (words := WORD.findall(name))]
+    if tag == "article":
+        return any(words[0] in COMMENT_WORDS and COMMENT_PARTS.issuperset(words) for words in names)
+    if tag in NEVER_ASIDE or all(ASIDE_WORDS.isdisjoint(words) for words in names):
         return False
-    return any((words := WORD.findall(name)) and ASIDE_WORDS.issuperset(words) for name in named.split()) or None
+    if any(ASIDE_WORDS.issuperset(words) for words in names):
+        return True
+    return any(not COMMENT_WORDS.isdisjoint((w[0], w[-1])) and LAYOUT_WORDS.isdisjoint(w) for w in names) or None
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int]]:
-    """The text blocks of a page outside its asides, in order: path of the container, text, characters in links.
+class Page:
+    """The text blocks of a page outside its asides, and the tree of containers that hold them.
 
-    An element that only a part of a name calls an aside is one if it holds
-    less than a third of the page's text outside links.
+    ``blocks`` are (container, text, characters in links) in page order.
+    Containers are numbered, parents first; those with the same parent, tag
+    and names are one.  An element that only a part of a name calls an aside
+    is one if it holds less than a third of the page's text outside links.
     """
-    blocks = list(possible_blocks(html))
-    held: defaultdict[int, int] = defaultdict(int)
-    for _, text, linked, doubts in blocks:
-        for element in (0, *doubts):
-            held[element] += max(len(text) - linked, 0)
-    return [b[:3] for b in blocks if all(3 * held[element] >= held[0] for element in b[3])]
-
-
-def possible_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
-    """``page_blocks`` with the numbers, from 1, of the elements around a block that may be asides."""
-    path, aside, parts, linked = [""], 0, [], 0
-    doubts: list[tuple[int, ...]] = [()]
-    n_doubts = 0
-    stack: list[tuple[str, bool, bool, bool]] = []  # tag, whether an aside, whether a container, whether in doubt
-
-    def close(count: int) -> None:
-        nonlocal aside
-        for _ in range(count):
-            _, was_aside, container, doubtful = stack.pop()
-            aside -= was_aside
-            if doubtful:
-                doubts.pop()
-            if container:
-                path.pop()
-
-    def block() -> tuple[str, str, int, tuple[int, ...]] | None:
-        nonlocal linked
-        text = " ".join("".join(parts).split())
-        found = (path[-1], text, linked, doubts[-1]) if text else None
-        parts.clear()
-        linked = 0
-        return found
-
-    at = raw_to = 0
-    for m in TAG.finditer(html):
-        if m.start() < raw_to:
-            continue
-        if not aside and m.start() > at:
-            piece = unescape(html[at : m.start()])
-            parts.append(piece)
-            if any(s[0] == "a" for s in stack[-4:]):
-                linked += len(piece)
-        at = m.end()
-        if not m[2]:
-            continue
-        tag, ends = m[2].lower(), bool(m[1])
-        if tag == "br":
-            parts.append(" ")
-            continue
-        if tag not in INLINE and not aside and (found := block()):
-            yield found
-        if ends:
-            up = next((i for i, s in enumerate(reversed(stack), 1) if s[0] == tag), 0)
-            if up and not (tag in INLINE and any(s[2] for s in stack[-up:])):
-                close(up)
-        elif tag in RAW:
-            at = raw_to = raw_end(html, tag, at)
-        elif tag not in VOID and not m[3].endswith("/"):
-            if tag not in INLINE and any(s[0] == "p" for s in stack[-4:]):
-                close(next(i for i, s in enumerate(reversed(stack), 1) if s[0] == "p"))
-            named = " ".join(filter(None, (x for n in NAMED.findall(m[3]) for x in n))).lower() if m[3] else ""
-            beside = tag in ASIDE_TAGS or tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-            by_name = names_aside(tag, named) if named else False
-            beside = beside or by_name is True
-            if by_name is None:
-                n_doubts += 1
-                doubts.append((*doubts[-1], n_doubts))
-            container = tag in CONTAINERS
-            if container:
-                path.append(f"{path[-1]}/{tag}" + (f".{re.sub('[0-9/]+', '#', '.'.join(named.split()))}" if named else ""))
-            stack.append((tag, beside, container, by_name is None))
-            aside += beside
-    if not aside:
-        parts.append(unescape(html[at:]))
-        if found := block():
-            yield found
+
+    def __init__(self, html: str):
+        self.parents, self.names = [0], [""]
+        self.numbers: dict[tuple[int, str], int] = {}
+        # For each element in doubt, from 1, the one around it.
+        self.doubts = [0]
+        found = list(self._read(html))
+        held = [0] * len(self.doubts)
+        for _, text, linked, doubt in found:
+            held[doubt] += max(len(text) - linked, 0)
+        for i in range(len(held) - 1, 0, -1):
+            held[self.doubts[i]] += held[i]
+        kept = [True] * len(held)
+        for i in range(1, len(held)):
+            kept[i] = kept[self.doubts[i]] and 3 * held[i] >= held[0]
+        self.blocks = [b[:3] for b in found if kept[b[3]]]
+
+    def container(self, parent: int, name: str) -> int:
+        number = self.numbers.setdefault((parent, name), len(self.names))
+        if number == len(self.names):
+            self.parents.append(parent)
+            self.names.append(name)
+        return number
+
+    def tag(self, container: int) -> str:
+        return self.names[container].partition(".")[0]
+
+    def around(self, container: int) -> Iterator[int]:
+        """The containers around one, from the nearest."""
+        while container := self.parents[container]:
+            yield container
+
+    def path(self, container: int) -> str:
+        return "/".join([self.names[c] for c in (container, *self.around(container))][::-1]) if container else ""
+
+    def find(self, path: str) -> int:
+        """The container with this path, 0 if there is none."""
+        at = 0
+        for name in path.split("/"):
+            at = self.numbers.get((at, name), -1)
+        return max(at, 0)
+
+    def text(self, container: int) -> str:
+        """The text inside a container, a line for each block; of the whole page for 0."""
+        inside = [container == 0] * len(self.names)
+        for i in range(1, len(inside)):
+            inside[i] = i == container or inside[self.parents[i]]
+        return "\n".join(text for at, text, _ in self.blocks if inside[at])
+
+    def _read(self, html: str) -> Iterator[tuple[int, str, int, int]]:
+        """All blocks outside sure asides: container, text, characters in links, innermost element in doubt."""
+        at_container = aside = doubt = linked = 0
+        parts: list[str] = []
+        stack: list[tuple[str, bool, bool, int, int]] = []  # tag, aside, container; container and doubt around it
+        opened: Counter[str] = Counter()
+
+        def close(count: int) -> None:
+            nonlocal aside, at_container, doubt
+            for _ in range(count):
+                tag, was_aside, _, at_container, doubt = stack.pop()
+                aside -= was_aside
+                opened[tag] -= 1
+
+        def up_to(tags: set[str], within: set[str] = frozenset()) -> int:
+            """How many elements end if the nearest open one of ``tags`` does."""
+            if not any(opened[t] for t in tags):
+                return 0
+            for i, s in enumerate(reversed(stack), 1):
+                if s[0] in tags:
+                    return i
+                if s[0] in within:
+                    return 0
+            return 0
+
+        def block() -> tuple[int, str, int, int] | None:
+            nonlocal linked
+            text = " ".join("".join(parts).split())
+            found = (at_container, text, linked, doubt) if text else None
+            parts.clear()
+            linked = 0
+            return found
+
+        at = raw_to = 0
+        for m in TAG.finditer(html):
+            if m.start() < raw_to:
+                continue
+            if not aside and m.start() > at:
+                piece = unescape(html[at : m.start()])
+                parts.append(piece)
+                if any(s[0] == "a" for s in stack[-4:]):
+                    linked += len(piece)
+            at = m.end()
+            if not m[2]:
+                continue
+            tag, ends = m[2].lower(), bool(m[1])
+            if tag == "br":
+                parts.append(" ")
+                continue
+            if tag not in INLINE and not aside and (found := block()):
+                yield found
+            if ends:
+                up = up_to({tag})
+                if up and not (tag in INLINE and any(s[2] for s in stack[-up:])):
+                    close(up)
+            elif tag in RAW:
+                at = raw_to = raw_end(html, tag, at)
+            elif tag not in VOID and not m[3].endswith("/"):
+                if tag not in INLINE and any(s[0] == "p" for s in stack[-4:]):
+                    close(up_to({"p"}))
+                if tag in ENDED_BY:
+                    close(up_to(*ENDED_BY[tag]))
+                named = " ".join(filter(None, (x for n in NAMED.findall(m[3]) for x in n))).lower() if m[3] else ""
+                by_name = names_aside(tag, named) if named else False
+                beside = by_name is True or tag in ASIDE_TAGS or tag == "header" and not (opened["article"] or opened["main"])
+                stack.append((tag, beside, tag in CONTAINERS, at_container, doubt))
+                opened[tag] += 1
+                aside += beside
+                if by_name is None:
+                    self.doubts.append(doubt)
+                    doubt = len(self.doubts) - 1
+                if tag in CONTAINERS:
+                    name = tag + (f".{re.sub('[0-9/]+', '#', '.'.join(named.split()))}" if named else "")
+                    at_container = self.container(at_container, name)
+        if not aside:
+            parts.append(unescape(html[at:]))
+            if found := block():
+                yield found
 
 
 def raw_end(html: str, tag: str, at: int) -> int:
@@ -142,42 +211,38 @@ def raw_end(html: str, tag: str, at: int) -> int:
     return m.start() if m else len(html)
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str:
-    """Path of the article around the container with the most text, where half of it counts for the one around it."""
-    scores: defaultdict[str, int] = defaultdict(int)
-    for path, text, linked in blocks:
-        scores[path] += 2 * max(len(text) - 2 * linked, 0)
-        scores[path.rpartition("/")[0]] += max(len(text) - 2 * linked, 0)
-    best = max(((s, p) for p, s in scores.items() if s), default=(0, ""))[1]
-    return whole_article(best, {path for path, text, linked in blocks if len(text) > 2 * linked})
-
+def best_container(page: Page) -> int:
+    """The container with the most text outside links, half of which counts for the one around it, or what it is part of.
 
-def whole_article(path: str, with_text: set[str]) -> str:
-    """The outermost ``article`` or ``main`` around a container, so that titles and texts beside its sections count.
-
-    Where there is none, the nearest container within the body that has text
-    of its own (is among ``with_text``) beside the given one, or else that one.
+    Containers in an ``article`` or ``main`` come first if these hold a
+    quarter of the text.  The outermost of them around the best container is
+    taken, so that titles and texts beside its sections count; where there is
+    none, the nearest container within the body that has text of its own, or
+    else the best one itself.
     """
-    steps = path.split("/")
-    around = ["/".join(steps[:i]) for i in range(2, len(steps) + 1)]
-    tags = [step.partition(".")[0] for step in steps[1:]]
-    outermost = next((p for p, tag in zip(around, tags) if tag in ("article", "main")), None)
-    beside = (p for p, tag in zip(around[-2::-1], tags[-2::-1]) if tag != "body" and p in with_text)
-    return outermost or next(beside, path)
-
-
-def inside(path: str, container: str) -> bool:
-    return path == container or path.startswith(container + "/")
+    article = [False] * len(page.names)
+    for i in range(1, len(article)):
+        article[i] = article[page.parents[i]] or page.tag(i) in ("article", "main")
+    weights = [(at, max(len(text) - 2 * linked, 0)) for at, text, linked in page.blocks]
+    within = 4 * sum(w for at, w in weights if article[at]) >= sum(w for _, w in weights) > 0
+    scores: defaultdict[int, int] = defaultdict(int)
+    for at, weight in weights:
+        if weight and (article[at] or not within):
+            scores[at] += 2 * weight
+            scores[page.parents[at]] += weight
+    best = max(((s, -c) for c, s in scores.items()), default=(0, 0))[1] * -1
+    around = [best, *page.around(best)]
+    if articles := [c for c in around if page.tag(c) in ("article", "main")]:
+        return articles[-1]
+    with_text = {at for at, weight in weights if weight}
+    return next((c for c in around[1:] if page.tag(c) != "body" and c in with_text), best)
 
 
 def main_text(html: str | None, container: str | None) -> str:
     """The text inside ``container``, a line per block, or inside the page's own best one if that has none."""
-    blocks = page_blocks(html or "")
-    lines = [text for path, text, _ in blocks if container and inside(path, container)]
-    if not lines:
-        own = best_container(blocks)
-        lines = [text for path, text, _ in blocks if inside(path, own)]
-    return "\n".join(lines)
+    page = Page(html or "")
+    found = page.find(container) if container else 0
+    return found and page.text(found) or page.text(best_container(page))
 
 
 def host_containers(pages: DataFrame) -> DataFrame:
@@ -185,7 +250,7 @@ def host_containers(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda html: best_container(page_blocks(html or "")))
+        return pages.map(lambda html: (page := Page(html or "")).path(best_container(page)))
 
     votes = pages.select("host", vote("html").alias("container")).groupBy("host", "container")
     votes = votes.agg(F.count(F.lit(1)).alias("n")).where("container <> ''")
