@@ -173,13 +173,41 @@ def test_toxic_words_are_seen_through_disguise(spark):
     data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train(data.drop("toxic"), data.drop("text"))
     tests = ["river gr0bn1k", "river g r o b n i k", "grobniiiik", "green table", "", None]
-    strong = ["river 6r08n1k", "(6r08n!k)", "grobn" + "i" * 40 + "k"]
+    strong = [
+        "river 6r08n1k", "(6r08n!k)", "grobn" + "i" * 40 + "k", "a g r o b n i k", "x " * 70 + "g r o b n i k it",
+        "stone/river/cloud/paper/green/gr0bnik/table",
+    ]
     scored = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in strong], "text string"), model).collect()
-    assert [r.toxicity >= 0.5 for r in scored] == [True] * 3
+    assert [r.toxicity >= 0.5 for r in scored] == [True] * 6
     scored = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in tests], "text string"), model).collect()
     assert [r.toxicity >= 0.5 for r in scored] == [True, True, True, False, False, False]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_of_any_size_share_a_part(percent):
+    rng = np.random.default_rng(4)
+    pairs = missed = 0
+    for larger in (30, 110, 240, 287, 360, 1000):
+        for _ in range(60):
+            whole = np.unique(rng.integers(0, 2**63, larger, dtype=np.uint64))
+            inside = np.sort(rng.choice(whole, -(-len(whole) * percent // 100), replace=False))
+            parts = [near_duplicates.part_tokens(s, percent) for s in (whole, inside)]
+            pairs, missed = pairs + 1, missed + (not len(np.intersect1d(*parts)))
+    assert missed <= (0 if percent >= 90 else 0.01 * pairs)
+
+
+def test_mixing_spreads_repeats_over_the_whole_order(spark):
+    rows = [(i, "x" * 40, "large" if i < 900 else "small") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.doc_id for r in mixing.mixed_documents(docs, block_tokens=100).collect()]
+    places = {i: [at for at, d in enumerate(order) if d == i] for i in range(900, 1000)}
+    assert sorted(set(order)) == list(range(1000)) and max(map(len, places.values())) == 2
+    gaps = [p[1] - p[0] for p in places.values() if len(p) == 2]
+    assert min(gaps) > 1 and sum(gaps) / len(gaps) > len(order) / 5
+    fourths = [sum(d >= 900 for d in order[i * len(order) // 4 : (i + 1) * len(order) // 4]) for i in range(4)]
+    assert max(fourths) < 2 * min(fourths)
+
+
 def test_numbers_and_keys_are_no_disguised_words():
     for word in ("455", "$1,000", "10.5%", "2024-05-01", "+1(555)0100", "0x00ff00ff00ff", "что!где"):
         assert not toxicity.may_be_disguised(word)

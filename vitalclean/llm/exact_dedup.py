@@ -10,11 +10,11 @@ are shuffled; a text is read once and never moved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalclean.llm.common import ascii_lower, fresh_name, read_table, text_or_empty
-from vitalclean.workspace import materialize
+from vitalclean.llm.common import ascii_lower, join_small, numbered, read_table, text_or_empty
+from vitalclean.workspace import materialize, materialize_counted
 
 # A chunk ends after a sentence or line whose successor starts with a letter
 # from a to f, once it has 1,024 characters, and at 16,384 at the latest.
@@ -38,11 +38,16 @@ def text_recipes(docs: DataFrame, row: str | None = None) -> DataFrame:
     hashed = F.transform("chunks", lambda c: F.struct(F.xxhash64(c).alias("id"), F.unhex(F.sha2(c, 256)).alias("digest")))
     staged = materialize(chunks.select("row", "doc_id", "text_sha256", hashed.alias("chunks")), "recipes")
 
+    def recipe(unsafe: Column) -> Column:
+        return F.struct("chunks.id", F.when(unsafe, F.col("chunks.digest")).alias("digest")).alias("recipe")
+
     used = staged.select("row", F.inline("chunks"))
     shared = used.groupBy("id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b").select("id")
-    unsafe = used.join(shared, "id", "left_semi").select("row").distinct().withColumn("unsafe", F.lit(True))
-    recipe = F.struct("chunks.id", F.when(F.col("unsafe"), F.col("chunks.digest")).alias("digest"))
-    return staged.join(unsafe, "row", "left").select("row", "doc_id", "text_sha256", recipe.alias("recipe"))
+    shared, collisions = materialize_counted(shared, "collisions")
+    if not collisions:
+        return staged.select("row", "doc_id", "text_sha256", recipe(F.lit(False)))
+    unsafe = join_small(used, shared, "id", "left_semi").select("row").distinct().withColumn("unsafe", F.lit(True))
+    return staged.join(unsafe, "row", "left").select("row", "doc_id", "text_sha256", recipe(F.col("unsafe")))
 
 
 def exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
@@ -69,16 +74,15 @@ def exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were.
 
-    The rows are numbered in a table written here, so that the numbers stay
-    the same when a lost task runs again.
+    ``row`` names a column that numbers the rows, which isn't returned;
+    without it the rows are numbered in a table written here.
     """
-    row = fresh_name("row_number", docs.columns)
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    kept = exact_duplicates(numbered, row).where("kept").select(F.col("row").alias(row))
-    return numbered.join(kept, row, "left_semi").select(*docs.columns)
+    docs, row, columns = numbered(docs, row)
+    dropped = exact_duplicates(docs, row).where(~F.col("kept")).select(F.col("row").alias(row))
+    return join_small(docs, dropped, row, "left_anti").select(*columns)
 
 
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

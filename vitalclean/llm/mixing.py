@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalclean.llm.common import fresh_name, read_table, text_or_empty
+from vitalclean.llm.common import fresh_name, join_small, numbered, read_table, text_or_empty
 from vitalclean.workspace import materialize
 
 # Bytes of UTF-8 that one token stands for in the estimate of a text's tokens.
@@ -133,12 +133,22 @@ def _before() -> Column:
     return F.col("start") + F.coalesce(F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as mixed, all columns as they were: a row for each use of a document."""
-    row = fresh_name("row_number", docs.columns)
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    used = mix_sources(numbered, row=row, **options).select(F.col("row").alias(row))
-    return numbered.join(used, row).select(*docs.columns)
+def mixed_documents(docs: DataFrame, row: str | None = None, **options) -> DataFrame:
+    """``docs`` as mixed, all columns as they were: a row for each use of a document, in the order of the mix.
+
+    Null and empty texts count as one token and are used like any other,
+    repeated rows each for itself, and a null source is one of its own.
+    ``row`` names a column that numbers the rows, which isn't returned;
+    without it they are numbered in a table written here.
+    """
+    docs, row, columns = numbered(docs, row)
+    place = fresh_name("place", docs.columns)
+    order = F.struct("position", "block", "epoch").alias(place)
+    mixed = join_small(docs, mix_sources(docs, row=row, **options).select(F.col("row").alias(row), order), row)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Positions are spread evenly from 0 to 1, so ranges of them are partitions of about one size.
+    mixed = mixed.repartitionById(parts, F.least(F.floor(F.col(place)["position"] * parts), F.lit(parts - 1)).cast("int"))
+    return mixed.sortWithinPartitions(place, F.xxhash64(row)).select(*columns)
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:

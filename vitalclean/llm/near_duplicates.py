@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalclean.llm.common import fresh_name, read_table
+from vitalclean.llm.common import join_small, numbered, read_table
 from vitalclean.workspace import materialize, materialize_counted
 
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -41,6 +41,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Members of a group that one task compares with each other.
 BLOCK = 400
 # Parts into which even short documents may be dealt.
+DEALS = 2
 FEWEST_PARTS = 24
 
 
@@ -83,12 +84,12 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
     its own band, and in the one below as the larger partner.
 
     Parts of few shingles would be the same by chance, so a set isn't dealt
-    into more than one part per nine shingles.  From 90 % on this changes
+    into many more parts than one per nine shingles.  From 90 % on this changes
     nothing and no pair is missed.  At 80 %, sets of over 100 shingles have fewer
     parts than the guarantee needs, and of these only the ones with four
     shingles or more count, so that a shared passage alone connects nothing.
-    A pair exactly at the threshold is then missed in about one case in a
-    hundred, and a closer one hardly ever.
+    Such sets are dealt ``DEALS`` times, independently, as a pair right at the
+    threshold can miss each other in one deal.
     """
     if not len(shingles):
         return np.zeros(0, np.int64)
@@ -98,12 +99,15 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
     for b in range(max(band - 1, 0), band + 1):
         largest = int(first[b + 1]) - 1
         enough = largest * (100 - percent) // percent + 1
-        parts = min(enough, max(largest // 9, FEWEST_PARTS))
-        dealt = ((shingles >> np.uint64(11)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, dealt, _mix(shingles))
-        tokens = _mix(sums + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 40)))
-        out.append(tokens if parts == enough else tokens[np.bincount(dealt, minlength=parts) > 3])
+        parts = min(enough, max(largest // 9 + 1, FEWEST_PARTS))
+        mixed = _mix(shingles)
+        for deal in range(1 if parts == enough else DEALS):
+            cards = _mix(mixed + np.uint64(deal)) if deal else shingles
+            dealt = ((cards >> np.uint64(11)) % np.uint64(parts)).astype(np.int64)
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, dealt, mixed)
+            tokens = _mix(sums + _mix(np.arange(parts, dtype=np.uint64) + np.uint64((b << 40) + (deal << 32))))
+            out.append(tokens if parts == enough else tokens[np.bincount(dealt, minlength=parts) > 3])
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
@@ -322,18 +326,20 @@ def _outside_main_class(members: DataFrame, classes: DataFrame, block: int) -> D
     return strays.select("row", F.pmod(F.xxhash64("row"), rest).cast("int").alias("ask_block"))
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, row: str | None = None) -> DataFrame:
     """``docs`` with one document of each class of near duplicates, all columns as they were.
 
     The document with the most shingles stays, then the one with the
-    smallest ``doc_id``.
+    smallest ``doc_id``; of repeated rows one stays, and every text without
+    words, null ones included.  ``row`` names a column that numbers the rows,
+    which isn't returned; without it they are numbered in a table written here.
     """
-    row = fresh_name("row_number", docs.columns)
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    found = similar_classes(numbered.select(F.col(row).alias("row"), "doc_id", "text"), width, percent)
+    docs, row, columns = numbered(docs, row)
+    found = materialize(similar_classes(docs.select(F.col(row).alias("row"), "doc_id", "text"), width, percent), "classes")
     order = F.struct("n_shingles", -F.col("doc_id"), "row")
-    kept = found.groupBy("class_row").agg(F.max(order).alias("top")).select(F.col("top.row").alias(row))
-    return numbered.join(kept, row, "left_semi").select(*docs.columns)
+    kept = found.groupBy("class_row").agg(F.max(order).alias("top")).select("top.row")
+    dropped = found.select("row").join(kept, "row", "left_anti").select(F.col("row").alias(row))
+    return join_small(docs, dropped, row, "left_anti").select(*columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,12 +31,17 @@ LOOKALIKES = {
 SEPARATORS = " .-_*~'"
 # Log-probabilities of the channel: a look-alike, and a character that stands for no letter.
 SWAPPED, DROPPED = -0.5, -2.5
+# Longer tokens are decoded by the parts that signs set apart, and of a longer part only the start can tell.
 LONGEST_WORD = 30
+APART = re.compile(r"[^\w@$!|+(€*]+|_+")
 # Letters at the start of a word that stand for all its forms.
 BEGINNING = 4
 
+# Standard deviations by which the toxic texts with a word must exceed their expected number.
+CLEARLY = 2.0
+
 PUNCTUATION = " \t\n\r\x0b\f.,;:!?\"'()[]{}<>-_*~`«»“”„…¿¡"
-SPACED = re.compile(r"(?:(?<= )|^)\S(?: \S){3,29}(?= |$)", re.M)
+SPACED = re.compile(r"(?:(?<= )|^)\S(?: \S){3,}(?= |$)", re.M)
 REPEATED = re.compile(r"(.)\1\1+")
 # Numbers, amounts, dates and hexadecimal keys, which are no disguised words.
 NUMBER_OR_KEY = re.compile(r"[$€+(]*\d[\d.,:/+()-]*[%€$!+]?|(?=.*\d)(?:0x)?[0-9a-f]{12,}")
@@ -118,10 +123,25 @@ class Words:
         short = REPEATED.sub(r"\1\1\1", token)
         if ")" in short:  # a bracket, not a look-alike
             short = short.strip(PUNCTUATION)
-        if len(short) <= LONGEST_WORD and may_be_disguised(short.strip(PUNCTUATION)):
+        if len(short) > LONGEST_WORD:
+            parts = [p for p in APART.split(short) if p]
+            if len(parts) > 1:
+                return tuple({f for p in parts for f in self.features(p)})
+            short = short[:LONGEST_WORD]
+        if may_be_disguised(short.strip(PUNCTUATION)):
             word = restore(short.rstrip(",.;:?"), self.model)
         return self.among(word)
 
+    def spaced(self, run: str) -> Iterator[str]:
+        """Features of letters set apart by spaces: the word they spell, and telling words among them."""
+        letters = run[::2]
+        for i in range(0, len(letters), LONGEST_WORD):
+            word = restore(letters[i : i + 2 * LONGEST_WORD], self.model)
+            yield from self.among(word)
+            if self.telling is not None:
+                ends = range(BEGINNING, LONGEST_WORD + 1)
+                yield from {word[a : a + n] for a in range(len(word)) for n in ends} & self.telling.keys()
+
     def among(self, word: str) -> tuple[str, ...]:
         both = (word, word[:BEGINNING] + "-") if len(word) > BEGINNING else (word,) if word else ()
         return both if self.telling is None else tuple(f for f in both if f in self.telling)
@@ -138,7 +158,7 @@ class Words:
             if features:
                 found.update(features)
         for m in SPACED.finditer(text):
-            found.update(self.among(restore(m[0], self.model)))
+            found.update(self.spaced(m[0]))
         return found
 
 
@@ -183,15 +203,15 @@ def fit(held: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, le
     return prior, weights / scale
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labels: int = 10_000, max_words: int = 1_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_labels: int = 30_000) -> ToxicityModel:
     """Learn from the labelled documents that aren't held out.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document counts as toxic if
     any of its labels says so, and null labels are ignored.  The weights are
     fitted on ``max_labels`` labels at most, drawn by a hash of the id, and
-    on the ``max_words`` words most associated with the label; the letter
-    model covers all of ``docs``.  Without labels of both kinds no word has
-    a weight.
+    on every word that clearly more toxic texts hold than chance explains; the
+    letter model covers all of ``docs``.  Without labels of both kinds no word
+    has a weight.
     """
     model = ToxicityModel(letter_model(letter_counts(docs)))
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out())
@@ -209,17 +229,23 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 10_000, max_word
     toxic, clean = held.select(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not clean:
         return model
-    t, n = F.sum("toxic"), F.count(F.lit(1))
-    counts = held.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(t.alias("t"), n.alias("n"))
-    ratio = F.col("t") * F.log(F.col("t") / F.col("n") * (toxic + clean) / toxic)
-    top = counts.where("t > 2").orderBy(F.desc(ratio), "word").limit(max_words)
-    vocabulary = [r.word for r in top.collect()]
+    t, n, share = F.col("t"), F.col("n"), toxic / (toxic + clean)
+    pairs = held.select("doc_id", "toxic", F.explode("words").alias("word"))
+    counts = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
+    clearly = t - n * share > CLEARLY * F.sqrt(n * share * (1 - share))
+    vocabulary = sorted(r.word for r in counts.where((t > 2) & clearly).select("word").collect())
     at = {w: i for i, w in enumerate(vocabulary)}
-    listed = F.array(*map(F.lit, vocabulary)).cast("array<string>")
-    rows = held.select("toxic", F.array_intersect("words", listed).alias("words")).collect()  # max_labels at most
-    held_by = np.repeat(np.arange(len(rows)), [len(r.words) for r in rows])
-    found = np.array([at[w] for r in rows for w in r.words], int)
-    model.prior, weights = fit(held_by, found, np.array([r.toxic for r in rows]), len(vocabulary))
+
+    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.array([at[w] for w in words if w in at], np.int32).tobytes() for words in batch["words"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "found": found})
+
+    rows = held.select("toxic", "words").mapInPandas(numbers, "toxic int, found binary").toArrow()  # max_labels at most
+    found = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["found"]]
+    held_by = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    words = np.concatenate(found)
+    model.prior, weights = fit(held_by, words, rows["toxic"].to_numpy().astype(float), len(vocabulary))
     model.weights = {w: float(x) for w, x in zip(vocabulary, weights) if x}
     return model
 
@@ -241,7 +267,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more, all columns as they were."""
+    """``docs`` without the documents that score ``threshold`` or more, all columns as they were.
+
+    Each row is judged by its own text, repeated ones alike; null and empty
+    texts stay unless half of all labelled documents are toxic.
+    """
     text = fresh_name("toxicity", docs.columns)
     scored = score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), train(docs, labels))
     return scored.withColumnRenamed("toxicity", text).where(F.col(text) < threshold).select("doc.*")
