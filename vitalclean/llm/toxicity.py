@@ -176,7 +176,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(held: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, least: float = 1.5) -> tuple[float, np.ndarray]:
+def fit(held: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, least: float = 1.0) -> tuple[float, np.ndarray]:
     """Logistic regression with an L1 penalty: prior log-odds and a weight for each word.
 
     Text ``held[i]`` holds word ``words[i]``; the steps are accelerated
@@ -233,7 +233,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 30_000) -> Toxic
     pairs = held.select("doc_id", "toxic", F.explode("words").alias("word"))
     counts = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
     clearly = t - n * share > CLEARLY * F.sqrt(n * share * (1 - share))
-    vocabulary = sorted(r.word for r in counts.where((t > 2) & clearly).select("word").collect())
+    vocabulary = sorted(r.word for r in counts.where((t > 1) & clearly).select("word").collect())
     at = {w: i for i, w in enumerate(vocabulary)}
 
     def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
