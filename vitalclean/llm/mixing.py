@@ -103,16 +103,18 @@ def mix_sources(
     blocks = blocks.withColumn("order", order).withColumn("segment", F.pmod("order", F.lit(SEGMENTS)))
     before = _before() + F.col("epoch") * F.col("total")
     blocks = _with_segment_starts(blocks).withColumn("before", before).where("before < quota")
-    plan = blocks.select(
-        "name", "block", "epoch", "weight", "size", "quota", "before", (F.col("before") / F.col("quota")).alias("position")
-    )
+    plan = blocks.select("name", "block", "epoch", "weight", "size", "quota", "before")
 
     used = dealt.join(plan, ["name", "block"])
     own = Window.partitionBy("name", "epoch", "block").orderBy("deal", "row")
     ahead = F.sum("tokens").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("tokens")
     whole_block = used.where("before + size <= quota")
     cut = used.where("before + size > quota").withColumn("ahead", ahead).where("before + ahead < quota").drop("ahead")
-    return whole_block.union(cut).select("row", "doc_id", "source", "weight", "epoch", "block", "position", "tokens")
+    # A block's documents are spread over its stretch, so many small sources don't all start at 0.
+    chance = F.pmod(F.xxhash64("row", "epoch", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    position = (F.col("before") + chance * F.least("size", F.col("quota") - F.col("before"))) / F.col("quota")
+    used = whole_block.union(cut).withColumn("position", position)
+    return used.select("row", "doc_id", "source", "weight", "epoch", "block", "position", "tokens")
 
 
 def _with_segment_starts(blocks: DataFrame) -> DataFrame:

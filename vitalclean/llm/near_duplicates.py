@@ -29,6 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,21 +115,20 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
 def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles``, ``digest`` of the shingle set and its part tokens, written out."""
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "row": batch["row"],
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                    "tokens": [part_tokens(s, percent) for s in sets],
-                }
-            )
+            sizes, digests, tokens = [], [], []
+            for text in batch["text"]:
+                own = shingle_set(text.as_py(), width)
+                sizes.append(len(own))
+                digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+                tokens.append(part_tokens(own, percent))
+            found = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))]
+            names = ["row", "doc_id", "n_shingles", "digest", "tokens"]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *found], names)
 
     schema = "row long, doc_id long, n_shingles long, digest binary, tokens array<long>"
-    return materialize(docs.select("row", "doc_id", "text").mapInPandas(sketch, schema), "sketches")
+    return materialize(docs.select("row", "doc_id", "text").mapInArrow(sketch, schema), "sketches")
 
 
 def connected(edges: DataFrame) -> DataFrame:

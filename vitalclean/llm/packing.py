@@ -40,7 +40,7 @@ class TokenBytes(dict):
     space.  A word is passed in UTF-8 with A-Z lower-cased.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered

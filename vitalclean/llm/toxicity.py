@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ APART = re.compile(r"[^\w@$!|+(€*]+|_+")
 BEGINNING = 4
 
 # Standard deviations by which the toxic texts with a word must exceed their expected number.
-CLEARLY = 2.0
+CLEARLY = 3.0
 
 PUNCTUATION = " \t\n\r\x0b\f.,;:!?\"'()[]{}<>-_*~`«»“”„…¿¡"
 SPACED = re.compile(r"(?:(?<= )|^)\S(?: \S){3,}(?= |$)", re.M)
@@ -54,17 +54,17 @@ LETTER[65:91] = np.arange(1, 27)
 def letter_counts(docs: DataFrame) -> np.ndarray:
     """How often each three letters follow each other in all texts, word ends counting as a letter."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27**3, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                if text:
+            for value in batch["text"]:
+                if text := value.as_py():
                     c = LETTER[np.frombuffer(f"  {text} ".encode("utf-8", "replace"), np.uint8)]
                     total += np.bincount(c[:-2] * 729 + c[1:-1] * 27 + c[2:], minlength=27**3)
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"at": at, "n": total[at]})
+        yield pa.RecordBatch.from_pydict({"at": at.astype(np.int32), "n": total[at]})
 
-    rows = docs.select("text").mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n"))
     out = np.zeros(27**3)
     for at, n in rows.collect():  # at most 27^3 rows
         out[at] = n
@@ -113,7 +113,7 @@ class Words:
     their features are remembered.
     """
 
-    def __init__(self, model: np.ndarray, telling: dict[str, float] | None = None, remembered: int = 300_000):
+    def __init__(self, model: np.ndarray, telling: dict[str, float] | None = None, remembered: int = 100_000):
         self.model, self.telling, self.known, self.remembered = model, telling, {}, remembered
 
     def features(self, token: str) -> tuple[str, ...]:
@@ -219,33 +219,31 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int = 30_000) -> Toxic
     usable = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     letters = model.letters
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Words(letters)
         for batch in batches:
-            yield batch[["doc_id", "toxic"]].assign(words=[list(reader.of(t)) for t in batch["text"]])
+            for i in range(0, len(batch), 200):  # the words of many texts take more memory than the texts
+                part = batch.slice(i, 200)
+                found = pa.array([list(reader.of(t.as_py())) for t in part["text"]], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([part["toxic"], found], ["toxic", "words"])
 
     held = docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id")
-    held = materialize(held.mapInPandas(words, "doc_id long, toxic int, words array<string>"), "labelled")
+    held = held.mapInArrow(words, "toxic int, words array<string>")
+    held = materialize(held.withColumn("row", F.monotonically_increasing_id()), "labelled")
     toxic, clean = held.select(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not clean:
         return model
     t, n, share = F.col("t"), F.col("n"), toxic / (toxic + clean)
-    pairs = held.select("doc_id", "toxic", F.explode("words").alias("word"))
+    pairs = held.select("row", "toxic", F.explode("words").alias("word"))
     counts = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
     clearly = t - n * share > CLEARLY * F.sqrt(n * share * (1 - share))
     vocabulary = sorted(r.word for r in counts.where((t > 1) & clearly).select("word").collect())
-    at = {w: i for i, w in enumerate(vocabulary)}
-
-    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.array([at[w] for w in words if w in at], np.int32).tobytes() for words in batch["words"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "found": found})
-
-    rows = held.select("toxic", "words").mapInPandas(numbers, "toxic int, found binary").toArrow()  # max_labels at most
-    found = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["found"]]
-    held_by = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    words = np.concatenate(found)
-    model.prior, weights = fit(held_by, words, rows["toxic"].to_numpy().astype(float), len(vocabulary))
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(vocabulary)), "number int, word string")
+    found = pairs.join(F.broadcast(numbers), "word").select("row", "number").toArrow()  # of max_labels texts at most
+    texts = held.select("row", "toxic").orderBy("row").toArrow()
+    held_by = np.searchsorted(texts["row"].to_numpy(), found["row"].to_numpy())
+    labelled = texts["toxic"].to_numpy().astype(float)
+    model.prior, weights = fit(held_by, found["number"].to_numpy(), labelled, len(vocabulary))
     model.weights = {w: float(x) for w, x in zip(vocabulary, weights) if x}
     return model
 
@@ -257,13 +255,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     toxic documents.  An existing column of that name is replaced.
     """
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = Words(model.letters, model.weights)
         for texts in batches:
-            odds = np.array([sum(model.weights[f] for f in reader.of(t)) for t in texts], float)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(odds + model.prior, -500, 500))))
+            odds = np.array([sum(model.weights[f] for f in reader.of(t.as_py())) for t in texts], float)
+            yield pa.array(1 / (1 + np.exp(-np.clip(odds + model.prior, -500, 500))))
 
-    return docs.withColumn("toxicity", F.pandas_udf(score, "double")("text"))
+    return docs.withColumn("toxicity", F.arrow_udf(score, "double")("text"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
