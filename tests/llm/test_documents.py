@@ -112,6 +112,37 @@ def test_mixture_uses_every_document_and_meets_weights(docs):
     assert 1000 <= few["tokens"].sum() <= 1000 + 5 * few["tokens"].max()
 
 
+def plain_exponent(totals, most_repeated, evenness):
+    logs = np.log(totals / totals.max())
+    lo, hi = 0.0, 1.0
+    for _ in range(40):
+        a = (lo + hi) / 2
+        share = np.exp(a * logs) / np.exp(a * logs).sum()
+        even = -(share * np.log(share)).sum() <= evenness * np.log(len(totals)) + 1e-12
+        lo, hi = (lo, a) if even and np.exp((a - 1) * logs.min()) <= most_repeated else (a, hi)
+    return hi
+
+
+@pytest.mark.parametrize("sources", [1, 2, 7, 20_000])
+@pytest.mark.parametrize("most_repeated, evenness", [(2.0, 1.0), (1e9, 0.9), (1e9, 1.0), (1.0, 1.0)])
+def test_exponent_keeps_the_limits(spark, sources, most_repeated, evenness):
+    totals = np.random.default_rng(sources).lognormal(9, 2, sources).astype(int) + 1
+    table = spark.createDataFrame([(int(t),) for t in totals], "total long")
+    found = mixing.temperature(table, most_repeated, evenness).first().a
+    assert found == pytest.approx(plain_exponent(totals, most_repeated, evenness), abs=1e-4)
+
+
+def test_weights_are_shares_raised_to_the_exponent(spark):
+    rows = [(i, "x" * 40, "large" if i < 900 else "small") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    used = mixing.mix_sources(docs, most_repeated=3.0, block_tokens=50).toPandas()
+    shares = np.array([0.9, 0.1]) ** plain_exponent(np.array([900, 100]), 3.0, 1.0)
+    for name, weight in zip(["large", "small"], shares / shares.sum()):
+        rows = used[used["source"] == name]
+        assert rows["weight"].tolist() == pytest.approx([weight] * len(rows))
+        assert rows["tokens"].sum() / used["tokens"].sum() == pytest.approx(weight, abs=0.02)
+
+
 def test_quality_counts(docs):
     found = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}

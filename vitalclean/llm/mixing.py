@@ -19,26 +19,40 @@ from vitalclean.workspace import materialize
 # Bytes of UTF-8 that one token stands for in the estimate of a text's tokens.
 BYTES_PER_TOKEN = 4
 SEGMENTS = 1024
+# Steps of a source's size, on a natural logarithmic scale, that the search for the exponent tells apart.
+LEVELS = 256
 
 
-def temperature(totals: Column, most_repeated: float, evenness: float) -> Column:
-    """The smallest exponent that keeps the limits, by 40 bisections of 0 to 1.
+def temperature(totals: DataFrame, most_repeated: float, evenness: float) -> DataFrame:
+    """One row with ``a``, the smallest exponent that keeps the limits, by 40 bisections of 0 to 1.
 
-    ``totals`` is an array of the sources' tokens.  At an exponent a, the
-    smallest source is repeated (largest / smallest) ** (1 - a) times as
-    often as the largest.  ``evenness`` limits the entropy of the weights as
-    a share of the entropy of equal ones.
+    ``totals`` has a row for each source with ``total``, its tokens.  At an
+    exponent a, the smallest source is repeated (largest / smallest) ** (1 - a)
+    times as often as the largest.  ``evenness`` limits the entropy of the
+    weights as a share of the entropy of equal ones.  Sources whose totals
+    differ by less than 1 part in ``LEVELS`` enter the entropy together, at
+    their mean, so that millions of them take a few thousand values.
     """
-    logs = F.transform(totals, lambda t: F.log(t.cast("double") / F.array_max(totals)))
+    size = F.log(F.col("total").cast("double"))
+    levels = totals.groupBy(F.floor(size * LEVELS).alias("level")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(size).alias("x"), F.min(size).alias("low"), F.max(size).alias("high")
+    )
+    span = levels.agg(
+        F.collect_list(F.struct("n", "x")).alias("levels"),
+        F.sum("n").cast("double").alias("sources"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    logs = F.transform("levels", lambda s: F.struct(s["n"].alias("n"), (s["x"] - F.col("high")).alias("x")))
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
 
     def keeps(a: Column) -> Column:
-        mass = total(F.transform(logs, lambda x: F.exp(a * x)))
-        entropy = F.log(mass) - a * total(F.transform(logs, lambda x: x * F.exp(a * x))) / mass
-        repeated = F.exp((a - 1) * F.array_min(logs))
-        return (repeated <= most_repeated) & (entropy <= evenness * F.log(F.size(totals).cast("double")) + 1e-12)
+        mass = total(F.transform("logs", lambda s: s["n"] * F.exp(a * s["x"])))
+        entropy = F.log(mass) - a * total(F.transform("logs", lambda s: s["n"] * s["x"] * F.exp(a * s["x"]))) / mass
+        repeated = F.exp((1 - a) * (F.col("high") - F.col("low")))
+        return (repeated <= most_repeated) & (entropy <= evenness * F.log("sources") + 1e-12)
 
     def halve(s: Column, _: Column) -> Column:
         mid = (s["lo"] + s["hi"]) / 2
@@ -47,7 +61,8 @@ def temperature(totals: Column, most_repeated: float, evenness: float) -> Column
         return F.struct(lo.alias("lo"), hi.alias("hi"))
 
     start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, halve, lambda s: s["hi"])
+    exponent = F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, halve, lambda s: s["hi"])
+    return span.select("low", "high", "sources", logs.alias("logs")).select(exponent.alias("a"))
 
 
 def mix_sources(
@@ -77,8 +92,7 @@ def mix_sources(
     rows = materialize(rows.withColumn("deal", F.xxhash64("row", F.lit(seed))), "sized")
 
     totals = rows.groupBy("name").agg(F.sum("tokens").alias("total"))
-    exponent = temperature(F.col("totals"), most_repeated, evenness)
-    exponent = totals.agg(F.collect_list("total").alias("totals")).select(exponent.alias("a")).scalar()
+    exponent = temperature(totals, most_repeated, evenness).scalar()
     raised = totals.withColumn("raised", F.pow(F.col("total").cast("double"), exponent))
     sums = raised.agg(F.sum("raised").alias("all"), F.max(F.col("total") / F.col("raised")).alias("least"))
     whole = sums.select("all").scalar()
