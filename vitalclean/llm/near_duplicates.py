@@ -161,15 +161,24 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def similar_groups(sets: DataFrame) -> DataFrame:
-    """``row``, ``group`` and ``n_shared`` (part tokens shared with others) of sets that share one."""
+    """``row``, ``group`` and ``n_shared`` (part tokens shared with others) of sets that share one.
+
+    A token connects its holders with the first of them.  Each set is joined
+    to the smallest of the first holders it meets, and these to one another;
+    the many sets of a group of copies meet the same ones, so the edges
+    between them are few.
+    """
     holders = Window.partitionBy("token")
     used = sets.select("row", F.explode("tokens").alias("token"))
     used = used.withColumns({"first": F.min("row").over(holders), "last": F.max("row").over(holders)})
-    held = used.where("first < last").groupBy("row", "first").agg(F.count(F.lit(1)).alias("n"))
+    held = used.where("first < last").groupBy("row").agg(
+        F.min("first").alias("root"), F.collect_set("first").alias("firsts"), F.count(F.lit(1)).alias("n_shared")
+    )
     held = materialize(held, "shared")
-    groups = connected(held.where("row <> first").select(F.col("row").alias("a"), F.col("first").alias("b")))
-    counts = held.groupBy("row").agg(F.sum("n").alias("n_shared"))
-    return counts.join(groups.toDF("row", "group"), "row").select("row", "group", "n_shared")
+    met = held.select(F.explode("firsts").alias("a"), F.col("root").alias("b")).distinct()
+    edges = held.select(F.col("row").alias("a"), F.col("root").alias("b")).union(met).where("a <> b")
+    groups = connected(materialize(edges, "edges"))
+    return held.join(groups.toDF("row", "group"), "row").select("row", "group", "n_shared")
 
 
 def link_members(members: list[np.ndarray], asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
