@@ -62,6 +62,29 @@ def test_database_writers_append_instants(spark, written):
         assert stamps["[]"] is None
 
 
+def test_stream_to_mongo_appends_instants_from_a_checkpoint(spark, monkeypatch):
+    stream = spark.readStream.format("rate").load().selectExpr("cast(timestamp as timestamp_ntz) as time", "value")
+    call = {}
+    writer = type(stream.writeStream)
+    monkeypatch.setattr(writer, "format", lambda self, name: call.update(format=name) or self)
+    monkeypatch.setattr(writer, "options", lambda self, **given: call.update(given) or self)
+    monkeypatch.setattr(writer, "option", lambda self, k, v: call.update({k: v}) or self)
+    monkeypatch.setattr(writer, "outputMode", lambda self, mode: call.update(mode=mode) or self)
+    monkeypatch.setattr(writer, "start", lambda self: dict(self._df.dtypes))
+    assert sinks.stream_to_mongo(stream, "healthcare", "streaming", "/ckpt/raw") == {"time": "timestamp", "value": "bigint"}
+    assert call == {
+        "format": "mongodb", "database": "healthcare", "collection": "streaming", "checkpointLocation": "/ckpt/raw",
+        "mode": "append",
+    }
+
+
+def test_streams_need_a_keyed_mongo_collection(spark, written):
+    with pytest.raises(ValueError, match="keys"):
+        sinks.MongoCollection("healthcare", "streaming").append(hours(spark), batch_id="1-0")
+    sinks.MongoCollection("healthcare", "streaming", keys=("value",)).append(hours(spark), batch_id="1-0")
+    assert [c["options"]["idFieldList"] for c in written] == ["value"]
+
+
 def test_kafka_writer_keeps_time_order_within_partitions(spark, written):
     topic.KafkaTopic(SERVERS, "readings", partitions=2).publish(hours(spark))
     call = written[0]

@@ -81,7 +81,15 @@ def test_parse_matches_brute_by_value(spark, data_root, which):
 
 
 @pytest.mark.parametrize("which", TABLE_SETS)
-@pytest.mark.parametrize("job,by", [("clean_topic_by_day", ["date"]), ("clean_topic_whole_input", []), ("clean_topic_by_wearer", ["id"])])
+@pytest.mark.parametrize(
+    "job,by",
+    [
+        ("clean_topic_by_day", ["date"]),
+        ("clean_topic_whole_input", []),
+        ("clean_topic_by_wearer", ["id"]),
+        ("append_clean_to_store", ["date"]),
+    ],
+)
 def test_clean_matches_brute(spark, data_root, which, job, by):
     folder = os.path.join(data_root, which)
     got = getattr(tj, job)(spark, folder).toPandas()
@@ -100,3 +108,26 @@ def test_clean_matches_brute(spark, data_root, which, job, by):
             assert len(filled) <= 1 and filled <= pool
         else:
             assert filled <= {None}
+
+
+@pytest.mark.parametrize("which", TABLE_SETS)
+def test_read_topic_messages(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    got = {(r.msg_partition, r.msg_offset): r for r in tj.read_topic_messages(spark, folder).collect()}
+    table = _messages(folder)
+    assert len(got) == len(table)
+    for part, offset, value in zip(table["msg_partition"], table["msg_offset"], table["value"]):
+        assert got[part, offset]["payload"] == (None if value is None else value.decode("utf-8", "replace"))
+
+
+@pytest.mark.parametrize("which", TABLE_SETS)
+def test_bmi_gaps_of_a_day_take_one_of_its_labels(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    rows = brute.ingest(_messages(folder)).set_index(KEY)
+    filled = tj.impute_bmi_draw_by_day(spark, folder).toPandas().set_index(KEY)
+    assert len(filled) == len(rows)
+    for _, day in rows.groupby("date"):
+        labels, now = set(day["bmi"].dropna()), filled.loc[day.index, "bmi"]
+        assert (now[day["bmi"].notna()] == day["bmi"].dropna()).all()
+        drawn = set(now[day["bmi"].isna()].map(_norm))
+        assert len(drawn) <= 1 and drawn <= (labels or {None})

@@ -186,10 +186,10 @@ def top_values(df: DataFrame, col: str, by: Sequence[str] = (), k: int = 1) -> D
     Ties go to the smaller value.  The ranking window runs over the
     (group, value) count table, not over the rows.
     """
-    by = list(by)
+    by, order = list(by), [F.col("count").desc(), F.col(col).asc_nulls_last()]
     counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(*by).orderBy(F.col("count").desc(), F.col(col).asc_nulls_last()) if by else Window.orderBy(
-        F.col("count").desc(), F.col(col).asc_nulls_last()
-    )
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    if not by:
+        # Each task hands on its own k best, so one task ranks few rows.
+        counts = counts.orderBy(*order).limit(int(k))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col("rank") <= int(k))

@@ -369,16 +369,15 @@ def append_clean_to_store(spark: SparkSession, tables: str, store=None) -> DataF
     return spark.read.parquet(written).select(*READING_COLUMNS) if written else cleaned
 
 
-def append_clean_to_wide_table(spark: SparkSession, tables: str, table=None) -> DataFrame:
-    """Clean by event hour and append to an existing wide-column table.
+def append_clean_to_wide_table(spark: SparkSession, tables: str, table) -> DataFrame:
+    """Clean by event hour, append to an existing wide-column table and return the rows appended.
 
     ``table`` is a ``CassandraTable`` (keyspace, table, login and bundle come
-    from the caller) or a stand-in with ``append(df)``.
+    from the caller) or, on shared storage, a ``ParquetTable``.
     """
-    table = table or ParquetCollection(work_path(spark, "wide", "healthcare", "readings"))
-    cleaned = _cleaned_columns(clean_topic_by_hour(spark, tables))
-    written = table.append(cleaned)
-    return spark.read.parquet(written).select(*READING_COLUMNS) if written else cleaned
+    cleaned = materialize(_cleaned_columns(clean_topic_by_hour(spark, tables)), "appended")
+    table.append(cleaned)
+    return cleaned
 
 
 def _new_doc_id() -> F.Column:

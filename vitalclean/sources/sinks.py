@@ -147,12 +147,36 @@ class ParquetCollection:
         return path_exists(spark, self._batches())
 
 
+class ParquetTable:
+    """An existing wide-column table kept as Parquet files in the folder ``root/keyspace/table``.
+
+    As in a database, rows are only appended to a table that is there and has
+    their columns; it is neither created nor altered.
+    """
+
+    def __init__(self, root: str, keyspace: str, table: str):
+        self.name = f"{keyspace}.{table}"
+        self.path = f"{root.rstrip('/')}/{keyspace}/{table}"
+
+    def append(self, df: DataFrame, batch_id: int | str | None = None) -> None:
+        if not path_exists(df.sparkSession, self.path):
+            raise LookupError(f"there is no table {self.name}")
+        columns = self.read(df.sparkSession).dtypes
+        if set(columns) != set(df.dtypes):
+            raise ValueError(f"table {self.name} has the columns {columns}, the rows have {df.dtypes}")
+        df.write.mode("append").parquet(self.path)
+
+    def read(self, spark) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+
 class MongoCollection:
     """A MongoDB collection as a sink for the jobs.
 
     With ``keys`` every write replaces documents with the same key values
     and inserts new ones, so a replayed micro-batch does not add documents
-    twice; without keys rows are appended.
+    twice.  Without keys rows are appended, which only a batch job may do: a
+    micro-batch, known by its ``batch_id``, is refused.
     """
 
     def __init__(self, database: str, collection: str, uri: str | None = None, keys: Sequence[str] = ()):
@@ -161,6 +185,8 @@ class MongoCollection:
     def append(self, df: DataFrame, batch_id: int | str | None = None) -> None:
         if self.keys:
             replace_mongo(df, self.keys, self.database, self.collection, self.uri)
+        elif batch_id is not None:
+            raise ValueError("a stream needs a collection with keys, or a replayed batch would add its rows twice")
         else:
             write_mongo(df, self.database, self.collection, self.uri)
 
@@ -195,6 +221,7 @@ __all__ = [
     "MongoCollection",
     "MONGO_FORMAT",
     "ParquetCollection",
+    "ParquetTable",
     "cassandra_options",
     "mongo_options",
     "replace_by_key",

@@ -215,7 +215,7 @@ class HourVersions:
 
 
 READING_DDL = (
-    "msg_offset bigint, pos int, id string, temperature double, date date, hour double, calories double, "
+    "msg_partition int, msg_offset bigint, pos int, id string, temperature double, date date, hour double, calories double, "
     "distance double, bpm double, steps int, age string, gender string, bmi string, time timestamp_ntz"
 )
 CLEAN_DDL = READING_DDL.replace("steps int", "steps double")
@@ -236,8 +236,8 @@ def stream_clean_by_hour(
     (hour, batch); read every stored reading of those hours; clean them per
     hour; overwrite those hours in the clean store.  A batch costs what the
     hours it touches hold; readings without a time count as one hour.
-    ``on_clean`` (for example an upsert into a document store keyed by offset
-    and position) receives the rewritten rows.
+    ``on_clean`` (for example an upsert into a document store keyed by topic
+    partition, offset and position) receives the rewritten rows.
     """
     raw = HourPartitionedStore(raw_path, READING_DDL, extra_partition="batch")
     clean = HourPartitionedStore(clean_path, CLEAN_DDL)
@@ -246,7 +246,7 @@ def stream_clean_by_hour(
         spark = batch.sparkSession
         number = (stream_number(checkpoint) << 32) + batch_id
         with scratch_scope(spark):
-            arrived = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_offset",))), f"arrived-{batch_id}")
+            arrived = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_partition", "msg_offset"))), f"arrived-{batch_id}")
             touched = [r[0] for r in arrived.select(hour_key()).distinct().collect()]
             if not touched:
                 return
