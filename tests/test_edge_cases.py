@@ -8,13 +8,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from vitalclean import workspace
 from vitalclean.operators.audit import quarantined_messages
 from vitalclean.operators.clean import clean_readings, clip_iqr, clip_sigma, impute_draw, impute_mean, impute_mode
 from vitalclean.operators.ingest import ingest_readings, parse_readings
 from vitalclean.operators.history import pack_messages, trim_leading, trim_positional
+from vitalclean.operators.stats import quartiles
 from vitalclean.spec import HEALTH
 
 FULL = {"id": "u1", "temperature": "-1.5", "date": "2024-01-01", "hour": "0.0", "calories": "90.5",
@@ -94,6 +98,49 @@ def test_collapsed_quartiles(spark):
     assert {r["steps"] for r in clip_iqr(df, ["steps"], ["date"]).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("large", [0, 1 << 80])
+def test_quartiles_of_a_large_group(spark, monkeypatch, large):
+    """One group with most rows, values of both signs and all sizes, gaps, and groups with little or nothing."""
+    monkeypatch.setattr(workspace, "LARGE_INPUT_BYTES", large)
+    rng = np.random.default_rng(5)
+    big = np.concatenate([rng.normal(0, 1e-3, 4000), rng.lognormal(3, 4, 9000), -rng.lognormal(2, 3, 5000), np.zeros(900), np.full(700, 36.6)])
+    groups = {
+        "big": [*big.tolist(), *[None] * 500],
+        "close": (36 + rng.random(3000) / 100).tolist(),
+        "odd": [float("inf"), -float("inf"), 1e308, -0.0, 5e-324, 0.0],
+        "one": [7.0],
+        "gaps": [None, None],
+        None: [3.0, 1.0, 2.0, 2.0, None],
+    }
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, x double").repartition(7)
+
+    def want(values):
+        held = sorted(v for v in values if v is not None)
+        return (len(held), *[held[-(-len(held) * q // 4) - 1] if held else None for q in (1, 3)])
+
+    got = {r["g"]: (r["n"], r["q1"], r["q3"]) for r in quartiles(df, ["x"], ["g"]).collect()}
+    assert got == {g: want(vs) for g, vs in groups.items()}
+    whole = quartiles(df, ["x"]).collect()
+    assert [(r["n"], r["q1"], r["q3"]) for r in whole] == [want([v for vs in groups.values() for v in vs])]
+    assert quartiles(df.limit(0), ["x"], ["g"]).collect() == []
+
+
+def test_cleaner_is_the_same_for_large_inputs(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    days = ["2024-01-01", "2024-01-02", None]
+    rows = [
+        (i, days[min(i % 10, 2)], *[None if rng.random() < 0.1 else float(rng.lognormal(3, 2)) for _ in range(5)], *[str(rng.choice(["a", "b"])) for _ in range(3)])
+        for i in range(600)
+    ]
+    df = spark.createDataFrame(rows, "k long, date string, calories double, distance double, steps double, bpm double, temperature double, age string, gender string, bmi string")
+    for by in (["date"], []):
+        results = []
+        for large in (0, 1 << 80):
+            monkeypatch.setattr(workspace, "LARGE_INPUT_BYTES", large)
+            results.append(clean_readings(df, by=by).orderBy("k").toPandas())
+        pd.testing.assert_frame_equal(*results, rtol=1e-9)
+
+
 def test_sigma_clip(spark):
     df = _rows(spark, "bpm", [60.0] * 15 + [220.0, None])
     got = {r["k"]: r["bpm"] for r in clip_sigma(df, ["bpm"], ["date"]).collect()}

@@ -12,22 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalclean.functions import clip, key_eq
 from vitalclean.operators.stats import (
     column_means,
     column_modes,
+    counted_quartiles,
     iqr_fences,
     mode_struct,
     quartiles,
+    running_quartiles,
     seeded_draw,
     sketch_accuracy,
     widen,
 )
 from vitalclean.spec import HEALTH, ReadingSpec
-from vitalclean.workspace import MAX_BROADCAST_ROWS, attach, attach_measured
+from vitalclean.workspace import MAX_BROADCAST_ROWS, attach, attach_measured, is_large
 
 
 def iqr_bounds(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = 3.0, rel_error: float = 0.0) -> DataFrame:
@@ -176,20 +178,14 @@ def _frequency_stats(df: DataFrame, spec: ReadingSpec, by: Sequence[str], seed:
     by = list(by)
     numeric = list(spec.iqr_cols) if exact else []
     counts = _value_counts(df, spec, by, numeric)
-    present = F.when(F.col("x").isNotNull(), F.col("c"))
-    w = Window.partitionBy(*by, "m").orderBy(F.col("x").asc_nulls_last())
-    ranked = counts.select(
-        "*",
-        F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
-    )
-    aggs = []
+    rows, aggs = counts, []
+    if numeric and is_large(df):
+        quarts = counted_quartiles(counts.where(F.col("m").isin(numeric)), [*by, "m"], "x", "c")
+        rows = counts.where(~F.col("m").isin(numeric)).select(*by, "m", "s", "c").unionByName(quarts, allowMissingColumns=True)
+    elif numeric:
+        rows = running_quartiles(counts, [*by, "m"], "x", "c")
     for c in numeric:
-        hit = (F.col("m") == c) & F.col("x").isNotNull()
-        aggs += [
-            F.min(F.when(hit & (F.col("cum") * 4 >= F.col("n")), F.col("x"))).alias(f"_{c}_q1"),
-            F.min(F.when(hit & (F.col("cum") * 4 >= F.col("n") * 3), F.col("x"))).alias(f"_{c}_q3"),
-        ]
+        aggs += [F.min(F.when(F.col("m") == c, F.col(q))).alias(f"_{c}_{q}") for q in ("q1", "q3")]
     for c in spec.modes:
         key = mode_struct("c", "s")
         cond = F.col("m") == c
@@ -199,7 +195,7 @@ def _frequency_stats(df: DataFrame, spec: ReadingSpec, by: Sequence[str], seed:
     for c in spec.draw_cols:
         order = F.xxhash64(F.lit(int(seed)), *[F.col(b) for b in by], F.col("s"))
         aggs.append(F.min_by(F.col("s"), F.when((F.col("m") == c) & F.col("s").isNotNull(), order)).alias(f"{c}_fill"))
-    wide = ranked.groupBy(*by).agg(*aggs)
+    wide = rows.groupBy(*by).agg(*aggs)
     out = [F.col(b) for b in by]
     k = F.lit(spec.iqr_k)
     for c in numeric:
@@ -235,8 +231,7 @@ def first_round_stats(
     """Fences, label modes and draws of each group, in one wide row.
 
     Two aggregations over the rows: a value-count table (exact quartiles,
-    modes, draws; one shuffle of distinct values, one window, one group-by)
-    and a moments pass (sigma bounds, and sketch quartiles when
+    modes, draws) and a moments pass (sigma bounds, and sketch quartiles when
     ``rel_error > 0``).
     """
     freq = _frequency_stats(df, spec, by, seed, count_missing, exact=rel_error <= 0)

@@ -7,8 +7,10 @@ all rows) is reduced on the executors before anything is shuffled, and no
 group is ever collected into one buffer:
 
 * quartiles go through a (group, measure, value) count table and a running
-  count, which is exact and spills like any sort; ``rel_error > 0`` uses the
-  fixed-size quantile sketch of ``percentile_approx`` instead;
+  count, which is exact.  For a large input the table is cut into narrow value
+  ranges, and only the ranges that hold a quartile are ranked;
+  ``rel_error > 0`` uses the fixed-size quantile sketch of
+  ``percentile_approx`` instead;
 * moments, means and counts are algebraic;
 * modes count (group, label) pairs, then keep the best pair per group;
 * the seeded draw keeps, per group, the label with the smallest seeded hash.
@@ -22,12 +24,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalclean.functions import key_eq
+from vitalclean.workspace import is_large
 
 # Spark's quantile sketch can exceed its nominal rank error slightly after
 # merging partial summaries; building it this many times tighter keeps the
 # stated bound.
 SKETCH_MARGIN = 4
 
+# Value ranges for each doubling of a value: a range is about 0.3 % wide, and
+# no group can have more than some 500,000 of them.
+RANGES_PER_DOUBLING = 256
+
+# How ``running_quartiles`` are brought together for a group.
+QUARTILE_AGGS = {"n": "max", "q1": "min", "q3": "min"}
+
 
 def sketch_accuracy(rel_error: float) -> int:
     """``percentile_approx`` accuracy that guarantees rank error ``rel_error``."""
@@ -47,6 +58,62 @@ def batch_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def running_quartiles(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Each counted value with its group's present count ``n``, and as ``q1`` and ``q3`` where it reaches that quartile.
+
+    The smallest ``q1`` and ``q3`` of a group are its exact quartiles.  One
+    task ranks all distinct values of a group; ``counted_quartiles`` spreads
+    them.
+    """
+    v = F.col(value)
+    present = F.when(v.isNotNull(), F.col(count)).otherwise(0)
+    whole = Window.partitionBy(*keys)
+    upto = whole.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select("*", F.sum(present).over(upto).alias("_cum"), F.sum(present).over(whole).alias("n"))
+    marks = {f"q{q}": F.when(F.col("_cum") * 4 >= F.col("n") * q, v) for q in (1, 3)}
+    return ranked.withColumns(marks).drop("_cum")
+
+
+def counted_quartiles(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Exact quartiles of each group from a table of its distinct values and their counts.
+
+    One row per group: ``n`` present values, ``q1`` and ``q3``.  The values
+    are summed up by range, the running count over the ranges tells which
+    ones hold the quartiles, and only the values of those are ranked.  So a
+    group with very many distinct values is never sorted by one task.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    # Never falls as the value grows, so all values of a range follow those of the ranges before it.
+    ranges = F.signum(v) * F.rint(F.log2(F.abs(v) + 1) * RANGES_PER_DOUBLING)
+    cut = counts.select(*keys, v.alias("_v"), F.when(v.isNotNull(), F.col(count)).otherwise(0).alias("_c"), ranges.alias("_range"))
+    whole = Window.partitionBy(*keys)
+    upto = whole.orderBy(F.col("_range").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = (
+        cut.groupBy(*keys, "_range")
+        .agg(F.sum("_c").alias("_held"))
+        .select(*keys, "_range", "_held", F.sum("_held").over(upto).alias("_cum"), F.sum("_held").over(whole).alias("n"))
+    )
+    # The first range that reaches the quartile; that of the nulls only where nothing is present.
+    place = F.struct("_cum", F.col("_range").isNull().alias("none"), "_range", (F.col("_cum") - F.col("_held")).alias("before"))
+    quarters = (1, 3)
+    found = summed.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.array(*[F.struct(F.lit(q).alias("quarter"), F.min(F.when(F.col("_cum") * 4 >= F.col("n") * q, place)).alias("at")) for q in quarters]).alias("_q"),
+    )
+    names = [f"_k{i}" for i in range(len(keys))]
+    marks = found.select(*[F.col(k).alias(name) for k, name in zip(keys, names)], "n", F.explode("_q").alias("_q")).select(
+        *names, "n", "_q.quarter", F.col("_q.at._range").alias("_at"), F.col("_q.at.before").alias("_before")
+    )
+    inside = cut.join(marks, key_eq(cut, marks, [*keys, "_range"], [*names, "_at"]), "inner")
+    order = Window.partitionBy(*keys, "quarter").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.select(*keys, "n", "quarter", "_v", (F.col("_before") + F.sum("_c").over(order)).alias("_cum"))
+    reached = F.col("_cum") * 4 >= F.col("n") * F.col("quarter")
+    return ranked.groupBy(*keys).agg(
+        F.max("n").alias("n"), *[F.min(F.when(reached & (F.col("quarter") == q), F.col("_v"))).alias(f"q{q}") for q in quarters]
+    )
+
+
 def quartiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rel_error: float = 0.0) -> DataFrame:
     """First and third quartiles of the present values of each column.
 
@@ -67,21 +134,10 @@ def quartiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rel_er
         )
         return agg.select(*by, "measure", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     counts = long.groupBy(*by, "measure", "v").agg(F.count(F.lit(1)).alias("_c"))
-    present = F.when(F.col("v").isNotNull(), F.col("_c"))
-    w = Window.partitionBy(*by, "measure").orderBy(F.col("v").asc_nulls_last())
-    ranked = counts.select(
-        *by,
-        "measure",
-        "v",
-        F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-    )
-    hit = F.col("v").isNotNull()
-    return ranked.groupBy(*by, "measure").agg(
-        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n"),
-        F.min(F.when(hit & (F.col("_cum") * 4 >= F.col("_n")), F.col("v"))).alias("q1"),
-        F.min(F.when(hit & (F.col("_cum") * 4 >= F.col("_n") * 3), F.col("v"))).alias("q3"),
-    )
+    keys = [*by, "measure"]
+    if is_large(df):
+        return counted_quartiles(counts, keys, "v", "_c")
+    return running_quartiles(counts, keys, "v", "_c").groupBy(*keys).agg(*[getattr(F, f)(c).alias(c) for c, f in QUARTILE_AGGS.items()])
 
 
 def iqr_fences(quarts: DataFrame, k: float = 3.0) -> DataFrame:

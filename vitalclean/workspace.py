@@ -25,6 +25,9 @@ from vitalclean.functions import key_eq
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+# From this size on, no task may be given all distinct values of a group.
+LARGE_INPUT_BYTES = 256 << 20
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -117,6 +120,15 @@ def materialize_measured(df: DataFrame, label: str = "stage") -> tuple[DataFrame
     return spark.read.schema(df.schema).parquet(path), int(found.get("rows") or 0), int(found.get("bytes") or 0)
 
 
+def is_large(df: DataFrame) -> bool:
+    """Whether Spark expects ``df`` to reach ``LARGE_INPUT_BYTES``; an unknown size counts as large.
+
+    For choosing between plans with equal results.  Nothing is run.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) >= LARGE_INPUT_BYTES
+
+
 def attach(
     rows: DataFrame,
     stats: DataFrame | Sequence[DataFrame],
