@@ -10,7 +10,7 @@ from vitalclean.operators.clean import clean_readings
 from vitalclean.operators.ingest import ingest_readings, parse_readings, problem_of_messages
 from vitalclean.sources.sinks import ParquetCollection
 from vitalclean.sources.topic import TOPIC_SCHEMA, read_topic_stream
-from vitalclean.streaming import HourPartitionedStore, stream_clean_by_hour, stream_raw_to_store
+from vitalclean.streaming import HourPartitionedStore, runner, stream_clean_by_hour, stream_raw_to_store
 from vitalclean.streaming.runner import CLEAN_DDL
 
 # Made-up readings for the tests.
@@ -94,3 +94,19 @@ def test_streams_with_own_checkpoints_share_a_store(spark, tmp_path):
         source = read_topic_stream(spark, str(tmp_path / "landing"))
         stream_raw_to_store(source, store, str(tmp_path / checkpoint), trigger={"availableNow": True}).awaitTermination()
     assert store.read(spark).count() == 4
+
+
+def test_messages_of_one_file_are_parsed_on_all_cores(spark, tmp_path, monkeypatch):
+    messages(spark, [f"[{READING}]"] * 3).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    parts = []
+
+    def ingest(batch, *args):
+        parts.append(batch.rdd.getNumPartitions())
+        return ingest_readings(batch, *args)
+
+    monkeypatch.setattr(runner, "ingest_readings", ingest)
+    source = read_topic_stream(spark, str(tmp_path / "landing"))
+    paths = [str(tmp_path / p) for p in ("raw", "clean", "checkpoint")]
+    stream_clean_by_hour(source, *paths, trigger={"availableNow": True}).awaitTermination()
+    assert parts and min(parts) > spark.sparkContext.defaultParallelism
+    assert HourPartitionedStore(paths[1], CLEAN_DDL).read(spark).count() == 3

@@ -22,7 +22,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitalclean.operators.clean import clean_readings
@@ -90,6 +90,16 @@ def _keep(source: DataFrame, wanted: Sequence[str]) -> tuple[str, ...]:
     return tuple(c for c in wanted if c in source.columns)
 
 
+def batch_readings(batch: DataFrame, spec: ReadingSpec = HEALTH, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
+    """Typed, validated readings of a micro-batch, whose messages are first dealt evenly over all cores.
+
+    A micro-batch has as many partitions as its topic partitions or files,
+    often few and of unequal size, and parsing is the costly step.
+    """
+    tasks = max(2 * batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions())
+    return ingest_readings(batch.repartition(tasks), spec, _keep(batch, keep))
+
+
 def stream_raw_to_store(
     source: DataFrame,
     store,
@@ -108,7 +118,7 @@ def stream_raw_to_store(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.append(ingest_readings(batch, spec, _keep(batch, keep)), batch_key(checkpoint, batch_id))
+        store.append(batch_readings(batch, spec, keep), batch_key(checkpoint, batch_id))
 
     return run_stream(source, process, checkpoint, trigger, "raw_to_store")
 
@@ -131,7 +141,7 @@ def stream_clean_per_batch(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            rows = materialize(ingest_readings(batch, spec, _keep(batch, keep)), f"batch-{batch_id}")
+            rows = materialize(batch_readings(batch, spec, keep), f"batch-{batch_id}")
             store.append(clean_readings(rows, spec, by), batch_key(checkpoint, batch_id))
 
     return run_stream(source, process, checkpoint, trigger, "clean_per_batch")
@@ -149,6 +159,7 @@ class HourPartitionedStore:
     given rows (dynamic partition overwrite), which makes rewriting a
     recomputed hour atomic per partition and idempotent.  Rows are brought
     together by hour first, large hours split, so an hour is few files.
+    It returns the labels of the hours written.
     """
 
     def __init__(self, path: str, schema: str, extra_partition: str | None = None):
@@ -162,19 +173,23 @@ class HourPartitionedStore:
             parts += f", {self.extra_partition} bigint"
         return self.schema + parts
 
-    def write_hours(self, df: DataFrame, extra_value: int | None = None) -> None:
+    def write_hours(self, df: DataFrame, extra_value: int | None = None) -> list[str]:
         out = df.withColumn(HOUR_KEY, hour_key())
         cols = [HOUR_KEY]
         if self.extra_partition:
             out = out.withColumn(self.extra_partition, F.lit(int(extra_value)).cast("bigint"))
             cols.append(self.extra_partition)
+        # Above the shuffle: below it, an input without rows would leave nothing to observe.
+        noted = Observation()
         (
             out.hint("rebalance", HOUR_KEY)
+            .observe(noted, F.collect_set(HOUR_KEY).alias("hours"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
             .parquet(self.path)
         )
+        return noted.get["hours"]
 
     def read(self, spark, hours: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the listed hour partitions, which must exist.
@@ -232,10 +247,10 @@ def stream_clean_by_hour(
 ):
     """Clean readings with statistics of their event hour as messages arrive.
 
-    Per batch: ingest; list the event hours of its readings; store them by
-    (hour, batch); read every stored reading of those hours; clean them per
-    hour; overwrite those hours in the clean store.  A batch costs what the
-    hours it touches hold; readings without a time count as one hour.
+    Per batch: ingest its readings and store them by (hour, batch); read
+    every stored reading of the hours written; clean them per hour; overwrite
+    those hours in the clean store.  A batch costs what the hours it touches
+    hold; readings without a time count as one hour.
     ``on_clean`` (for example an upsert into a document store keyed by topic
     partition, offset and position) receives the rewritten rows.
     """
@@ -245,14 +260,11 @@ def stream_clean_by_hour(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         number = (stream_number(checkpoint) << 32) + batch_id
-        with scratch_scope(spark):
-            arrived = materialize(ingest_readings(batch, spec, _keep(batch, ("msg_partition", "msg_offset"))), f"arrived-{batch_id}")
-            touched = [r[0] for r in arrived.select(hour_key()).distinct().collect()]
-            if not touched:
-                return
-            raw.write_hours(arrived, number)
-            hour_rows = materialize(raw.read(spark, touched), f"hourrows-{batch_id}")
-            clean.write_hours(clean_readings(hour_rows, spec, ["time"]))
+        touched = raw.write_hours(batch_readings(batch, spec, ("msg_partition", "msg_offset")), number)
+        if not touched:
+            return
+        with scratch_scope(spark):  # the cleaner's statistics tables
+            clean.write_hours(clean_readings(raw.read(spark, touched), spec, ["time"]))
         if on_clean is not None:
             on_clean(clean.read(spark, touched), batch_id)
 
